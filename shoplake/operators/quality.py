@@ -252,11 +252,80 @@ def _row_rule(check: Check) -> Column:
     raise ValueError(check.kind)
 
 
-def _report_row(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.name).alias("check_name"), F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"), F.lit(check.kind).alias("kind"),
-        failures.cast("bigint").alias("failures"))
+def _model_check_frames(model: str, df: DataFrame, model_checks: Sequence[Check],
+                        models: Mapping[str, DataFrame]) -> list[tuple[list[Check], DataFrame]]:
+    """The few DataFrames that evaluate all checks of one model, each with the checks it answers.
+
+    Row rules (not null, ranges) and accepted values are answered by one
+    aggregation; every unique column of the model by one grouping over
+    (column, value) pairs; each relationship by one anti join.
+    """
+    frames: list[tuple[list[Check], DataFrame]] = []
+    fused = [ch for ch in model_checks if ch.kind in ("not_null", "between", "accepted_values")]
+    if fused:
+        aggs = []
+        for i, ch in enumerate(fused):
+            if ch.kind == "accepted_values":
+                c = F.col(ch.column)
+                bad = F.when(c.isNotNull() & ~c.isin(list(ch.values)), c)
+                aggs.append(F.count_distinct(bad).alias(f"c{i}"))
+            else:
+                aggs.append(F.count_if(_row_rule(ch)).alias(f"c{i}"))
+        frames.append((fused, df.agg(*aggs)))
+    uniques = [ch for ch in model_checks if ch.kind == "unique"]
+    if uniques:
+        pairs = F.array(*[F.struct(F.lit(i).alias("k"), F.col(ch.column).cast("string").alias("v"))
+                          for i, ch in enumerate(uniques)])
+        repeated = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("k", "v").count()
+                    .where(F.col("count") > 1).groupBy("k").count())
+        frames.append((uniques, repeated))
+    for ch in model_checks:
+        if ch.kind == "relationships" and ch.to in models:
+            missing = check_relationships(df.select(ch.column), ch.column, models[ch.to], ch.field)
+            frames.append(([ch], missing.agg(F.count(F.lit(1)).alias("c0"))))
+    return frames
+
+
+def evaluate_checks(models: Mapping[str, DataFrame], custom: Mapping[str, DataFrame] | None = None,
+                    checks: Sequence[Check] = DECLARED_CHECKS, parallelism: int = 8) -> list[tuple]:
+    """Evaluate ``checks`` over ``models``; one report tuple per check.
+
+    Each model's checks are a handful of aggregations that return one row
+    each, so only counts reach the driver. The aggregations are independent
+    Spark jobs and run concurrently. Checks on models absent from ``models``
+    are skipped. ``custom`` maps a hand-written check's name to its violations.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    by_model: dict[str, list[Check]] = {}
+    for ch in checks:
+        if ch.model in models:
+            by_model.setdefault(ch.model, []).append(ch)
+    work: list[tuple[list[Check], DataFrame]] = []
+    for model, model_checks in by_model.items():
+        work.extend(_model_check_frames(model, models[model], model_checks, models))
+    for name, violations in (custom or {}).items():
+        work.append(([Check(name, "", "custom")], violations.agg(F.count(F.lit(1)).alias("c0"))))
+
+    def run(item: tuple[list[Check], DataFrame]) -> list[tuple]:
+        answered, frame = item
+        rows = frame.collect()
+        if answered[0].kind == "unique":
+            found = {r["k"]: r["count"] for r in rows}
+            counts = [found.get(i, 0) for i in range(len(answered))]
+        else:
+            counts = [rows[0][f"c{i}"] for i in range(len(answered))]
+        out = []
+        for ch, n in zip(answered, counts):
+            name = ch.model if ch.kind == "custom" else ch.name
+            out.append((name, ch.model, ch.column, ch.kind, int(n), "pass" if n == 0 else "fail"))
+        return out
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, work))
+    order = {c.name: i for i, c in enumerate(checks)}
+    rows = [r for chunk in results for r in chunk]
+    return sorted(rows, key=lambda r: (order.get(r[0], len(order)), r[0]))
 
 
 def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], custom: Mapping[str, DataFrame] | None = None,
@@ -265,43 +334,5 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], custom: Map
 
     ``failures`` counts failing rows, or for ``unique`` and ``accepted_values``
     the failing distinct values; ``status`` is 'pass' at 0 failures, else 'fail'.
-    Checks on models absent from ``models`` are skipped. ``custom`` maps a
-    hand-written check's name to its DataFrame of violations.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Check]] = {}
-    for ch in checks:
-        if ch.model in models:
-            by_model.setdefault(ch.model, []).append(ch)
-    for model, model_checks in by_model.items():
-        df = models[model]
-        row_rules = [ch for ch in model_checks if ch.kind in ("not_null", "between")]
-        if row_rules:
-            # One pass over the model evaluates every row rule at once.
-            counts = df.agg(*[F.count_if(_row_rule(ch)).alias(f"c{i}") for i, ch in enumerate(row_rules)])
-            rows = F.array(*[_report_row(ch, F.col(f"c{i}")) for i, ch in enumerate(row_rules)])
-            parts.append(counts.select(F.inline(rows)))
-        for ch in model_checks:
-            if ch.kind == "unique":
-                n = check_unique(df.select(ch.column), ch.column).agg(F.count(F.lit(1)).alias("n"))
-            elif ch.kind == "accepted_values":
-                n = check_accepted_values(df.select(ch.column), ch.column, ch.values).agg(
-                    F.count(F.lit(1)).alias("n"))
-            elif ch.kind == "relationships":
-                if ch.to not in models:
-                    continue
-                n = check_relationships(df.select(ch.column), ch.column, models[ch.to], ch.field).agg(
-                    F.count(F.lit(1)).alias("n"))
-            else:
-                continue
-            parts.append(n.select(F.inline(F.array(_report_row(ch, F.col("n"))))))
-    for name, violations in (custom or {}).items():
-        parts.append(violations.agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(
-            _report_row(Check(name, "", "custom"), F.col("n"))))).withColumn("check_name", F.lit(name)))
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return out.select("check_name", "model", "column_name", "kind", "failures", status.alias("status"))
+    return spark.createDataFrame(evaluate_checks(models, custom, checks), REPORT_SCHEMA)

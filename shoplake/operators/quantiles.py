@@ -21,6 +21,8 @@ from shoplake.session import ensure_checkpoint_dir
 
 # Rows per range partition aimed at when ranking.
 ROWS_PER_RANGE = 2_000_000
+# Up to this many rows, one task sorts them all (a plain window); beyond, ranges are ranked in parallel.
+SINGLE_TASK_MAX_ROWS = 200_000
 
 
 def tile_of_rank(rank0: Column, n: int, tiles: int) -> Column:
@@ -66,8 +68,17 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank0",
     return ranged.withColumn(rank_col, offset + position), n
 
 
-def add_tile(df: DataFrame, order: Sequence[Column], tiles: int, out_col: str) -> DataFrame:
-    """Add ``out_col`` = ``ntile(tiles)`` over ``order`` computed without a single-task sort."""
+def add_tile(df: DataFrame, order: Sequence[Column], tiles: int, out_col: str,
+             single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+    """Add ``out_col`` = ``ntile(tiles)`` over ``order``.
+
+    The row count is checked first: at most ``single_task_max_rows`` rows are
+    tiled by a plain window in one task; more are ranked range by range.
+    """
+    if single_task_max_rows > 0 and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        from pyspark.sql import Window
+
+        return df.withColumn(out_col, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
     ranked, n = global_rank(df, order)
     if n == 0:
         return df.withColumn(out_col, F.lit(None).cast("int"))

@@ -36,6 +36,12 @@ class ShopModels:
         self.as_of = as_of
         self._rfm: dict[str, DataFrame] = {}
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve model ``name`` from ``df`` (for example a stored copy) instead of building it."""
+        if not isinstance(getattr(type(self), name, None), cached_property):
+            raise KeyError(f"unknown model {name!r}")
+        self.__dict__[name] = df
+
     def raw(self, table: str) -> DataFrame:
         if table in self.tables:
             return self.tables[table]
