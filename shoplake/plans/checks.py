@@ -199,6 +199,13 @@ def custom_checks(models: ShopModels, run_ts: dt.datetime = FUTURE_ORDERS_RUN_TS
 
 def run_data_contracts(spark: SparkSession, location: str, as_of: dt.date = AS_OF,
                        run_ts: dt.datetime = FUTURE_ORDERS_RUN_TS) -> DataFrame:
-    """Every declared check over landed tables, staged models and marts: failures and status per check."""
-    m = ShopModels(spark, location, as_of=as_of)
-    return quality.run_checks(spark, declared_models(m, location), custom_checks(m, run_ts))
+    """Every declared check over landed tables, staged models and marts: failures and status per check.
+
+    The models are written once to a scratch run folder and checked there, so
+    each check scans a stored table instead of recomputing its model.
+    """
+    from shoplake.plans.refresh import build_and_audit
+    from shoplake.session import fresh_work_dir
+
+    rows = build_and_audit(spark, location, fresh_work_dir(spark, "contracts"), as_of, run_ts)
+    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)

@@ -26,14 +26,14 @@ def load_currency_rates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_shop_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge delivered order rows, as monthly landing batches in ``_ingested_at`` order, into the order table.
+    """Merge delivered order rows, as quarterly landing batches in ``_ingested_at`` order, into the order table.
 
-    Batches are the calendar months of ``_ingested_at``; only the list of months
-    visits the driver. The result holds each order's latest landed version.
+    Batches are the calendar quarters of ``_ingested_at``; only the list of
+    quarters visits the driver. The result holds each order's latest landed version.
     """
     target = target or fresh_work_dir(spark, "orders_upsert")
     orders = read_raw(spark, location, "shop_orders")
-    month = F.date_format("_ingested_at", "yyyy-MM")
+    month = F.concat(F.year("_ingested_at").cast("string"), F.lit("-Q"), F.quarter("_ingested_at").cast("string"))
     months = [r[0] for r in orders.select(month.alias("m")).distinct().orderBy("m").collect()]
     batches = [(m or "unknown", orders.where(month == m if m is not None else month.isNull())) for m in months]
     return load.upsert_batches(spark, batches, target, ["order_id"], RAW_DDL["shop_orders"])

@@ -190,12 +190,14 @@ def capture_rate_by_method(spark: SparkSession, location: str, as_of: dt.date =
     return reports.capture_rate_by_method(_models(spark, location, as_of).fct_payments_summary)
 
 
-def approx_daily_unique_visitors(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_unique_visitors(spark: SparkSession, location: str, rsd: float = 0.025) -> DataFrame:
     """Events, approximate distinct known customers and approximate distinct sessions per day and source.
 
     HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so the
     shuffle carries one small sketch per group and task instead of every
-    distinct id; ``rsd`` is the sketch's target relative standard deviation.
+    distinct id. ``rsd`` is the sketch's target relative standard deviation:
+    0.025 gives 2^11 registers, a standard error near 2.3%, so about 97% of
+    large counts land within 5%; small counts are counted almost exactly.
     """
     m = _models(spark, location)
     events = m.stg_web_events.select("session_id", "event_date").join(

@@ -55,16 +55,13 @@ def _store_all(spark: SparkSession, frames: dict[str, DataFrame], run_path: str,
         return {name: f.result() for name, f in futures.items()}
 
 
-def refresh_marts(spark: SparkSession, location: str, target: str | None = None, as_of: dt.date = AS_OF,
-                  run_ts: dt.datetime = FUTURE_ORDERS_RUN_TS) -> DataFrame:
-    """Rebuild, audit and, if clean, publish all models of the tables at ``location`` below ``target``.
+def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt.date = AS_OF,
+                    run_ts: dt.datetime = FUTURE_ORDERS_RUN_TS) -> list[tuple]:
+    """Write every model of the tables at ``location`` under ``run_path`` and run all declared checks on them.
 
-    Returns the audit: one row per check with its failures and status, the
-    run's folder and whether the run was published.
+    Returns one report tuple per check. Failing rows of the hand-written checks
+    are kept under ``run_path/_audit``.
     """
-    target = target or fresh_work_dir(spark, "warehouse")
-    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    run_path = f"{target}/runs/{run_id}"
     from shoplake.plans.marts import dim_dates
 
     m = ShopModels(spark, location, as_of=as_of)
@@ -89,7 +86,21 @@ def refresh_marts(spark: SparkSession, location: str, target: str | None = None,
     for name, violations in custom.items():
         if name in failing:
             violations.write.mode("errorifexists").parquet(f"{run_path}/_audit/{name}")
-    published = not failing
+    return report_rows
+
+
+def refresh_marts(spark: SparkSession, location: str, target: str | None = None, as_of: dt.date = AS_OF,
+                  run_ts: dt.datetime = FUTURE_ORDERS_RUN_TS) -> DataFrame:
+    """Rebuild, audit and, if clean, publish all models of the tables at ``location`` below ``target``.
+
+    Returns the audit: one row per check with its failures and status, the
+    run's folder and whether the run was published.
+    """
+    target = target or fresh_work_dir(spark, "warehouse")
+    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_path = f"{target}/runs/{run_id}"
+    report_rows = build_and_audit(spark, location, run_path, as_of, run_ts)
+    published = all(r[5] == "pass" for r in report_rows)
     if published:
         pointer = spark.createDataFrame([(run_id, run_path, dt.datetime.now())], PUBLISHED_DDL)
         store.write_next(pointer.coalesce(1), f"{target}/published")

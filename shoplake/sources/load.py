@@ -50,8 +50,9 @@ def load_raw_tables(spark: SparkSession, location: str, target: str,
     current only once fully written, so a rerun replaces the previous load and
     the same input gives the same tables. Counts come from the written tables.
     """
-    rows = []
-    for table in tables:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def land(table: str) -> DataFrame:
         df = read_raw(spark, location, table)
         loadable, quarantined = land_table(df, table)
         v = store.write_next(loadable, f"{target}/{table}")
@@ -67,9 +68,13 @@ def load_raw_tables(spark: SparkSession, location: str, target: str,
             loaded.select(zero.alias("rows_read"), zero.alias("rows_quarantined"),
                           F.lit(1).cast("bigint").alias("rows_loaded")),
         ]
-        rows.append(reduce(DataFrame.unionByName, counts).agg(
+        return reduce(DataFrame.unionByName, counts).agg(
             *[F.coalesce(F.sum(c), zero).alias(c) for c in ("rows_read", "rows_quarantined", "rows_loaded")]
-        ).select(F.lit(table).alias("table_name"), "rows_read", "rows_quarantined", "rows_loaded"))
+        ).select(F.lit(table).alias("table_name"), "rows_read", "rows_quarantined", "rows_loaded")
+
+    # Tables are independent: they land as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = list(pool.map(land, tables))
     return reduce(DataFrame.unionByName, rows)
 
 
