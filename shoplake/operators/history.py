@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRODUCT_COLUMNS = ["product_id", "sku", "product_name", "category_id", "unit_price", "unit_cost", "is_active",
@@ -147,3 +147,71 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     pairs = a.join(b, (F.col(f"a_{key}") == F.col(f"b_{key}")) & first & intersect, "inner")
     return pairs.select(F.col(f"a_{key}").alias("entity_id"), F.col("a_valid_from").alias("first_valid_from"),
                         F.col("b_valid_from").alias("second_valid_from"))
+
+
+# ---------------------------------------------------------------- rebuilding from many extracts at once
+#
+# Applying N extracts one by one rewrites the history N times. The same history
+# follows in one pass: per key, the extracts it appears in form presence streaks
+# (broken by an extract that lacks the key); a version opens at a streak's first
+# row or where the change rule fires against the row before, and closes at the
+# next version of the streak or at the run time of the first extract after the
+# streak. Every window is partitioned by the key, so the pass costs one shuffle,
+# and a key's window holds at most one row per extract.
+
+
+def _with_streaks(extracts: DataFrame, key: str) -> tuple[DataFrame, list]:
+    dates = sorted(r[0] for r in extracts.select("extract_date").distinct().collect())
+    prev_of = F.create_map(*[x for a, b in zip(dates[1:], dates[:-1]) for x in (F.lit(a), F.lit(b))]) \
+        if len(dates) > 1 else None
+    w = Window.partitionBy(key).orderBy("extract_date")
+    prev_date = F.element_at(prev_of, F.col("extract_date")) if prev_of is not None else F.lit(None)
+    prev_present = F.lag("extract_date").over(w)
+    new_streak = F.when(prev_present.isNull() | prev_date.isNull() | (prev_present != prev_date), 1).otherwise(0)
+    return extracts.withColumn("_streak", F.sum(new_streak).over(w)), dates
+
+
+def _close_of_streak(key: str, dates: list) -> Column:
+    """Run time of the first extract after the streak's last one; NULL if the streak reaches the last extract."""
+    last = F.max("extract_date").over(Window.partitionBy(key, "_streak"))
+    if len(dates) < 2:
+        return F.lit(None).cast("timestamp_ntz")
+    next_of = F.create_map(*[x for a, b in zip(dates[:-1], dates[1:]) for x in (F.lit(a), F.lit(b))])
+    return F.element_at(next_of, last).cast("timestamp_ntz")
+
+
+def validated_extracts(extracts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Distinct rows of many extracts; raises if an extract holds two different rows for one key."""
+    rows = extracts.select("extract_date", *columns).distinct()
+    clash = rows.groupBy("extract_date", key).count().where(F.col("count") > 1).limit(1).collect()
+    if clash:
+        raise ConflictingExtractError(
+            f"extract {clash[0]['extract_date']} holds different rows for {key}={clash[0][key]}")
+    return rows
+
+
+def rebuild_timestamp_history(extracts: DataFrame, key: str, columns: Sequence[str],
+                              updated_at: str = "updated_at") -> DataFrame:
+    """The history that applying every extract in date order with the timestamp rule would leave."""
+    rows, dates = _with_streaks(validated_extracts(extracts, key, columns), key)
+    in_streak = Window.partitionBy(key, "_streak").orderBy("extract_date")
+    prev_max = F.max(updated_at).over(in_streak.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_close", _close_of_streak(key, dates))
+    opened = rows.withColumn("_prev_max", prev_max).where(
+        F.col("_prev_max").isNull() | (F.col(updated_at) > F.col("_prev_max")))
+    valid_to = F.coalesce(F.lead(updated_at).over(in_streak), F.col("_close"))
+    return opened.select(*columns, F.col(updated_at).alias("valid_from"), valid_to.alias("valid_to"))
+
+
+def rebuild_check_history(extracts: DataFrame, key: str, columns: Sequence[str],
+                          tracked: Sequence[str]) -> DataFrame:
+    """The history that applying every extract in date order with the check rule would leave."""
+    rows, dates = _with_streaks(validated_extracts(extracts, key, columns), key)
+    in_streak = Window.partitionBy(key, "_streak").orderBy("extract_date")
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(in_streak)) for c in tracked])
+    opens = (F.row_number().over(in_streak) == 1) | changed
+    rows = rows.withColumn("_close", _close_of_streak(key, dates))
+    opened = rows.withColumn("_opens", opens).where("_opens")
+    start = F.col("extract_date").cast("timestamp_ntz")
+    valid_to = F.coalesce(F.lead(start).over(in_streak), F.col("_close"))
+    return opened.select(*columns, start.alias("valid_from"), valid_to.alias("valid_to"))

@@ -17,6 +17,7 @@ from shoplake.sources import store
 from shoplake.sources.raw import read_raw
 
 ApplyFn = Callable[[DataFrame, DataFrame, dt.datetime], DataFrame]
+RebuildFn = Callable[[DataFrame], DataFrame]
 
 
 def _apply_products(history: DataFrame, extract: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -27,19 +28,40 @@ def _apply_customers(history: DataFrame, extract: DataFrame, run_ts: dt.datetime
     return h.apply_check_snapshot(history, extract, "customer_id", h.CUSTOMER_COLUMNS, h.CUSTOMER_TRACKED, run_ts)
 
 
-def apply_extracts(spark: SparkSession, extracts: DataFrame, root: str, history_ddl: str, apply: ApplyFn
-                   ) -> DataFrame:
+def _products_rebuild(extracts: DataFrame) -> DataFrame:
+    return h.rebuild_timestamp_history(extracts, "product_id", h.PRODUCT_COLUMNS)
+
+
+def _customers_rebuild(extracts: DataFrame) -> DataFrame:
+    return h.rebuild_check_history(extracts, "customer_id", h.CUSTOMER_COLUMNS, h.CUSTOMER_TRACKED)
+
+
+def _log_applied(spark: SparkSession, log_root: str, applied: set) -> None:
+    log = spark.createDataFrame([(x,) for x in sorted(applied)], "extract_date date").coalesce(1)
+    store.write_next(log, log_root)
+
+
+def apply_extracts(spark: SparkSession, extracts: DataFrame, root: str, history_ddl: str, apply: ApplyFn,
+                   rebuild: RebuildFn | None = None) -> DataFrame:
     """Apply each extract (rows sharing an ``extract_date``) to the history at ``root``, oldest first.
 
     A run's time is its extract date at 00:00. Each applied extract writes a new
     version of the history and then records its date, so a rerun after a stop
     skips extracts already applied and older extracts are never applied after
     newer ones. Only the list of extract dates visits the driver.
+
+    With ``rebuild`` given and no history yet, all extracts are applied in one
+    pass (same result, one write) instead of one write per extract.
     """
     log_root = f"{root}/_applied"
     applied = {r[0] for r in store.read_current(spark, log_root, "extract_date date").collect()}
     last = max(applied) if applied else None
     dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
+    dates = [d for d in dates if d is not None]
+    if rebuild is not None and last is None and store.current_version(spark, f"{root}/history") is None and dates:
+        store.write_next(rebuild(extracts.where(F.col("extract_date").isNotNull())), f"{root}/history")
+        _log_applied(spark, log_root, set(dates))
+        return store.read_current(spark, f"{root}/history", history_ddl)
     for d in dates:
         if d is None or (last is not None and d <= last):
             continue
@@ -48,23 +70,26 @@ def apply_extracts(spark: SparkSession, extracts: DataFrame, root: str, history_
         store.write_next(nxt, f"{root}/history")
         applied.add(d)
         last = d
-        log = spark.createDataFrame([(x,) for x in sorted(applied)], "extract_date date").coalesce(1)
-        store.write_next(log, log_root)
+        _log_applied(spark, log_root, applied)
     return store.read_current(spark, f"{root}/history", history_ddl)
 
 
 def snapshot_products_history(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
-    """Product history versioned by the catalog's ``updated_at``, built from every extract at ``location``."""
+    """Product history versioned by the catalog's ``updated_at``, built from every extract at ``location``.
+
+    A new history is built from all extracts in one pass; an existing one at
+    ``root`` takes the extracts it has not applied yet, one by one.
+    """
     root = root or fresh_work_dir(spark, "product_history")
     return apply_extracts(spark, read_raw(spark, location, "product_snapshots"), root, h.PRODUCT_HISTORY_DDL,
-                          _apply_products)
+                          _apply_products, _products_rebuild)
 
 
 def snapshot_customers_history(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Customer history opening a version on any tracked change, built from every extract at ``location``."""
     root = root or fresh_work_dir(spark, "customer_history")
     return apply_extracts(spark, read_raw(spark, location, "customer_snapshots"), root, h.CUSTOMER_HISTORY_DDL,
-                          _apply_customers)
+                          _apply_customers, _customers_rebuild)
 
 
 def product_price_as_of(spark: SparkSession, location: str, ts: dt.datetime = PRICE_AS_OF_TS) -> DataFrame:

@@ -147,3 +147,41 @@ def test_overlap_audit_lists_equal_starts_once(spark):
                                  "product_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz")
     got = sorted(tuple(r) for r in h.overlapping_versions(hist, "product_id").collect())
     assert got == [(1, D(2025, 1, 1), D(2025, 2, 1)), (2, D(2025, 1, 1), D(2025, 1, 1))]
+
+
+def test_one_pass_rebuild_equals_applying_extracts(spark):
+    extracts = three_batches()
+    frame = as_frame(spark, extracts, "product_snapshots")
+    rebuilt = h.rebuild_timestamp_history(frame, "product_id", h.PRODUCT_COLUMNS)
+    assert collect_history(rebuilt, h.PRODUCT_COLUMNS) == brute_force(extracts, "product_id", h.PRODUCT_COLUMNS,
+                                                                      "timestamp")
+
+
+def test_rebuild_then_incremental_equals_all_incremental(spark):
+    from shoplake.plans.history import _products_rebuild
+
+    extracts = three_batches()
+    first_two = {d: extracts[d] for d in sorted(extracts)[:2]}
+    root = fresh_work_dir(spark, "test_rebuild_then_apply")
+    apply_extracts(spark, as_frame(spark, first_two, "product_snapshots"), root, h.PRODUCT_HISTORY_DDL,
+                   _apply_products, _products_rebuild)
+    got = apply_extracts(spark, as_frame(spark, extracts, "product_snapshots"), root, h.PRODUCT_HISTORY_DDL,
+                         _apply_products, _products_rebuild)
+    assert collect_history(got, h.PRODUCT_COLUMNS) == brute_force(extracts, "product_id", h.PRODUCT_COLUMNS,
+                                                                  "timestamp")
+
+
+def test_customer_rebuild_matches_brute_force(spark):
+    snaps = spark.read.parquet(f"{data_dir('odd')}/customer_snapshots.parquet")
+    extracts = {}
+    for r in snaps.distinct().collect():
+        extracts.setdefault(r["extract_date"], []).append(r.asDict())
+    rebuilt = h.rebuild_check_history(snaps, "customer_id", h.CUSTOMER_COLUMNS, h.CUSTOMER_TRACKED)
+    assert collect_history(rebuilt, h.CUSTOMER_COLUMNS) == brute_force(
+        extracts, "customer_id", h.CUSTOMER_COLUMNS, "check", h.CUSTOMER_TRACKED)
+
+
+def test_rebuild_rejects_conflicting_extract(spark):
+    bad = {dt.date(2025, 1, 1): [product(1, D(2025, 1, 1)), product(1, D(2025, 1, 1), price="11.00")]}
+    with pytest.raises(h.ConflictingExtractError):
+        h.rebuild_timestamp_history(as_frame(spark, bad, "product_snapshots"), "product_id", h.PRODUCT_COLUMNS)
