@@ -7,7 +7,6 @@ by ``spark.checkpoint.dir``; it must be reachable from every executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,8 +62,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared work root for one run of a job."""
-    path = f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused folder name below the shared work root for one run of a job.
+
+    Nothing is created here: Spark's writers create the folders they write.
+    """
+    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"

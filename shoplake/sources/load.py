@@ -78,6 +78,88 @@ def load_raw_tables(spark: SparkSession, location: str, target: str,
     return reduce(DataFrame.unionByName, rows)
 
 
+# Column defaults of the landing schema: they fill columns a source lacks, never NULL values.
+COLUMN_DEFAULTS = {("customers", "is_active"): True, ("products", "is_active"): True,
+                   ("shop_orders", "currency"): "USD"}
+
+
+class LoadRejected(ValueError):
+    """A load would break a key or a required column; nothing was written."""
+
+
+def conform(df: DataFrame, table: str, run_ts=None) -> DataFrame:
+    """Select the declared columns of ``table`` in order, cast to their declared types.
+
+    A column the source lacks is filled with its default (or NULL); extra
+    source columns are dropped; ``_ingested_at`` is stamped with ``run_ts``
+    when given.
+    """
+    from shoplake.sources.schemas import raw_schema
+
+    cols = []
+    for field in raw_schema(table).fields:
+        if field.name == "_ingested_at" and run_ts is not None:
+            cols.append(F.lit(run_ts).cast(field.dataType).alias(field.name))
+        elif field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(COLUMN_DEFAULTS.get((table, field.name))).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def load_raw(df: DataFrame, table: str, target: str, run_ts=None) -> int:
+    """Replace the landed ``table`` at ``target`` with ``df`` and return the number of rows written.
+
+    The rows are conformed to the declared schema and validated first: a
+    repeated or NULL key, or a NULL required column, rejects the whole load and
+    leaves the previous version current. An empty input writes an empty table.
+    Rerunning with the same input gives the same table.
+    """
+    rows = conform(df, table, run_ts)
+    keys = RAW_KEYS[table]
+    required = [*keys, *REQUIRED_COLUMNS[table]]
+    problems = rows.agg(
+        F.count_if(F.lit(False) if not required else
+                   reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])).alias("nulls"),
+        (F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in keys])).alias("repeats"),
+    ).first()
+    if problems["nulls"] or problems["repeats"]:
+        raise LoadRejected(f"{table}: {problems['nulls']} rows lack a required value, "
+                           f"{problems['repeats']} repeat a key")
+    v = store.write_next(rows, target)
+    return rows.sparkSession.read.parquet(store.version_path(target, v)).count()
+
+
+def load_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a headed CSV lookup with declared types, failing on a malformed value."""
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def store_failures(violations: DataFrame, path: str) -> int:
+    """Keep a check's failing rows as an audit table at ``path``; returns how many there were."""
+    violations.write.mode("errorifexists").parquet(path)
+    return violations.sparkSession.read.parquet(path).count()
+
+
+def write_mart(df: DataFrame, path: str, description: str = "",
+               column_descriptions: Mapping[str, str] | None = None) -> int:
+    """Write a mart as the next version at ``path``, with its descriptions kept in the schema metadata.
+
+    Column descriptions become each column's ``comment``; the table's goes on
+    every column as ``table_comment``, so any reader of the files sees them.
+    """
+    out = df
+    for name in df.columns:
+        meta = {}
+        if column_descriptions and name in column_descriptions:
+            meta["comment"] = column_descriptions[name]
+        if description:
+            meta["table_comment"] = description
+        if meta:
+            out = out.withMetadata(name, meta)
+    return store.write_next(out, path)
+
+
 def load_currency_rates(rates: DataFrame) -> DataFrame:
     """The rate lookup's distinct valid rows: code and rate present and the rate not negative."""
     valid = rates.where(F.col("currency_code").isNotNull() & F.col("rate").isNotNull() & (F.col("rate") >= 0))
@@ -86,8 +168,7 @@ def load_currency_rates(rates: DataFrame) -> DataFrame:
 
 def read_rates_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV of rates with declared types, failing on a malformed value."""
-    return (spark.read.schema("currency_code string, rate decimal(10,6), rate_date date")
-            .option("header", True).option("mode", "FAILFAST").csv(path))
+    return load_seed(spark, path, "currency_code string, rate decimal(10,6), rate_date date")
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str],

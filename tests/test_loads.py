@@ -32,7 +32,8 @@ def test_load_raw_tables_counts_and_rerun(spark, duck_odd):
 
 
 def test_currency_csv_fails_on_malformed_value(spark):
-    folder = fresh_work_dir(spark, "test_rates_csv")
+    folder = fresh_work_dir(spark, "test_rates_csv").removeprefix("file:")
+    os.makedirs(folder)
     path = os.path.join(folder, "rates.csv")
     with open(path, "w") as f:
         f.write("currency_code,rate,rate_date\nEUR,1.08,2025-01-01\nGBP,not-a-rate,2025-01-01\n")
@@ -68,3 +69,26 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert sorted(resumed.collect()) == sorted(load.upsert_batches(
         spark, [("b1", b1), ("b2", b2)], fresh_work_dir(spark, "u4"), ["order_id"], ddl).collect())
     assert resumed.count() == 3
+
+
+def test_load_raw_conforms_validates_and_replaces(spark):
+    target = fresh_work_dir(spark, "test_load_raw")
+    src = spark.createDataFrame([(1, "a@x.test", D(2024, 1, 1), "extra")],
+                                "customer_id bigint, email string, signup_ts timestamp_ntz, junk string")
+    assert load.load_raw(src, "customers", target, run_ts=D(2025, 7, 1)) == 1
+    row = store.read_current(spark, target, RAW_DDL["customers"]).first()
+    assert row.is_active is True and row._ingested_at == D(2025, 7, 1) and row.first_name is None
+    dup = src.unionByName(src)
+    with pytest.raises(load.LoadRejected):
+        load.load_raw(dup, "customers", target)
+    assert store.committed_versions(spark, target) == [1]
+    empty = spark.createDataFrame([], src.schema)
+    assert load.load_raw(empty, "customers", target) == 0
+
+
+def test_write_mart_keeps_descriptions(spark):
+    target = fresh_work_dir(spark, "test_write_mart")
+    df = spark.createDataFrame([(1, 2.0)], "k bigint, v double")
+    v = load.write_mart(df, target, "Daily things", {"v": "value of a thing"})
+    schema = spark.read.parquet(store.version_path(target, v)).schema
+    assert schema["v"].metadata == {"comment": "value of a thing", "table_comment": "Daily things"}

@@ -26,7 +26,7 @@ def drop_file(spark, source, rows, i):
 
 
 def test_ingest_drops_copies_and_quarantines_across_restarts(spark):
-    root = fresh_work_dir(spark, "test_ingest")
+    root = fresh_work_dir(spark, "test_ingest").removeprefix("file:")
     source = f"{root}/source"
     os.makedirs(source)
     drop_file(spark, source, [event(1, "s1", "Page_View", D(2025, 6, 1, 11)),
@@ -54,7 +54,7 @@ def test_replayed_batch_overwrites_its_own_output(spark):
 
 
 def test_session_funnel_state_survives_restarts(spark):
-    root = fresh_work_dir(spark, "test_funnel")
+    root = fresh_work_dir(spark, "test_funnel").removeprefix("file:")
     source = f"{root}/source"
     os.makedirs(source)
     drop_file(spark, source, [event(1, "s1", "page_view", D(2025, 6, 1)), event(2, "s1", "add_to_cart", D(2025, 6, 1)),
