@@ -23,12 +23,30 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "shoplake", master: str | None = None, **extra: str) -> SparkSession:
-    """Create or fetch a session with the settings the jobs expect."""
+# Additional settings for a large cluster: many shuffle partitions that adaptive
+# execution coalesces to ~256 MB each, larger scan splits, skew splitting from
+# 5x the median partition, fair sharing between the concurrent jobs of the
+# nightly refresh, and RocksDB for streaming state that outgrows the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.scheduler.mode": "FAIR",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(app_name: str = "shoplake", master: str | None = None, cluster: bool = False,
+                  **extra: str) -> SparkSession:
+    """Create or fetch a session with the settings the jobs expect (``cluster`` adds ``CLUSTER_SETTINGS``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, **extra}.items():
+    base = {**SESSION_SETTINGS, **(CLUSTER_SETTINGS if cluster else {})}
+    for key, value in {**base, **extra}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
