@@ -256,29 +256,24 @@ def _model_check_frames(model: str, df: DataFrame, model_checks: Sequence[Check]
                         models: Mapping[str, DataFrame]) -> list[tuple[list[Check], DataFrame]]:
     """The few DataFrames that evaluate all checks of one model, each with the checks it answers.
 
-    Row rules (not null, ranges) and accepted values are answered by one
-    aggregation; every unique column of the model by one grouping over
-    (column, value) pairs; each relationship by one anti join.
+    Row rules (not null, ranges), accepted values and uniqueness of every
+    column are answered by one aggregation over the model, and each
+    relationship by one anti join. A unique check fails by the number of
+    surplus rows (non-NULL rows beyond the first of each value).
     """
     frames: list[tuple[list[Check], DataFrame]] = []
-    fused = [ch for ch in model_checks if ch.kind in ("not_null", "between", "accepted_values")]
+    fused = [ch for ch in model_checks if ch.kind in ("not_null", "between", "accepted_values", "unique")]
     if fused:
         aggs = []
         for i, ch in enumerate(fused):
+            c = F.col(ch.column)
             if ch.kind == "accepted_values":
-                c = F.col(ch.column)
-                bad = F.when(c.isNotNull() & ~c.isin(list(ch.values)), c)
-                aggs.append(F.count_distinct(bad).alias(f"c{i}"))
+                aggs.append(F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(ch.values)), c)).alias(f"c{i}"))
+            elif ch.kind == "unique":
+                aggs.append((F.count(c) - F.count_distinct(c)).alias(f"c{i}"))
             else:
                 aggs.append(F.count_if(_row_rule(ch)).alias(f"c{i}"))
         frames.append((fused, df.agg(*aggs)))
-    uniques = [ch for ch in model_checks if ch.kind == "unique"]
-    if uniques:
-        pairs = F.array(*[F.struct(F.lit(i).alias("k"), F.col(ch.column).cast("string").alias("v"))
-                          for i, ch in enumerate(uniques)])
-        repeated = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("k", "v").count()
-                    .where(F.col("count") > 1).groupBy("k").count())
-        frames.append((uniques, repeated))
     for ch in model_checks:
         if ch.kind == "relationships" and ch.to in models:
             missing = check_relationships(df.select(ch.column), ch.column, models[ch.to], ch.field)
@@ -290,10 +285,11 @@ def evaluate_checks(models: Mapping[str, DataFrame], custom: Mapping[str, DataFr
                     checks: Sequence[Check] = DECLARED_CHECKS, parallelism: int = 8) -> list[tuple]:
     """Evaluate ``checks`` over ``models``; one report tuple per check.
 
-    Each model's checks are a handful of aggregations that return one row
-    each, so only counts reach the driver. The aggregations are independent
-    Spark jobs and run concurrently. Checks on models absent from ``models``
-    are skipped. ``custom`` maps a hand-written check's name to its violations.
+    Each model's checks are one aggregation plus one anti join per
+    relationship; each returns a single row, so only counts reach the driver.
+    These queries are independent and run as concurrent jobs. Checks on models
+    absent from ``models`` are skipped. ``custom`` maps a hand-written check's
+    name to its DataFrame of violations.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -309,16 +305,12 @@ def evaluate_checks(models: Mapping[str, DataFrame], custom: Mapping[str, DataFr
 
     def run(item: tuple[list[Check], DataFrame]) -> list[tuple]:
         answered, frame = item
-        rows = frame.collect()
-        if answered[0].kind == "unique":
-            found = {r["k"]: r["count"] for r in rows}
-            counts = [found.get(i, 0) for i in range(len(answered))]
-        else:
-            counts = [rows[0][f"c{i}"] for i in range(len(answered))]
+        row = frame.first()
         out = []
-        for ch, n in zip(answered, counts):
+        for j, ch in enumerate(answered):
+            n = int(row[f"c{j}"] or 0)
             name = ch.model if ch.kind == "custom" else ch.name
-            out.append((name, ch.model, ch.column, ch.kind, int(n), "pass" if n == 0 else "fail"))
+            out.append((name, ch.model, ch.column, ch.kind, n, "pass" if n == 0 else "fail"))
         return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -332,7 +324,8 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], custom: Map
                checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Evaluate ``checks`` over ``models`` and return one report row per check.
 
-    ``failures`` counts failing rows, or for ``unique`` and ``accepted_values``
-    the failing distinct values; ``status`` is 'pass' at 0 failures, else 'fail'.
+    ``failures`` counts failing rows (for ``unique``, rows beyond the first of
+    each value), or for ``accepted_values`` the failing distinct values;
+    ``status`` is 'pass' at 0 failures, else 'fail'.
     """
     return spark.createDataFrame(evaluate_checks(models, custom, checks), REPORT_SCHEMA)

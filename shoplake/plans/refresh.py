@@ -77,7 +77,7 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
     last["dim_dates"] = dim_dates(spark, location)
     stored.update(_store_all(spark, last, run_path))
 
-    models = {t: current_rows(m.raw(t), t) for t in SHOP_TABLES}
+    models: dict[str, DataFrame] = {t: current_rows(m.raw(t), t) for t in SHOP_TABLES}
     models["currency_rates"] = m.raw("currency_rates")
     models.update(stored)
     custom = custom_checks(m, run_ts)
