@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ratio
-from shoplake.operators.joins import broadcast_if_small
 
 
 def _midnight_days_before(as_of: dt.date, days: int) -> F.Column:
@@ -69,9 +68,14 @@ def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     parent or an unknown one; both names are NULL for an unknown category.
     The category tree is a small dimension and is broadcast once its size is checked.
     """
-    cats = broadcast_if_small(categories.select("category_id", "category_name", "parent_category_id"))
-    parents = broadcast_if_small(categories.select(
-        F.col("category_id").alias("parent_category_id"), F.col("category_name").alias("parent_name")))
+    from shoplake.operators.joins import is_small
+
+    small = is_small(categories)
+    cats = categories.select("category_id", "category_name", "parent_category_id")
+    parents = categories.select(
+        F.col("category_id").alias("parent_category_id"), F.col("category_name").alias("parent_name"))
+    if small:
+        cats, parents = F.broadcast(cats), F.broadcast(parents)
     with_cat = products.join(cats, "category_id", "left").join(parents, "parent_category_id", "left")
     parent_name = F.when(F.col("category_name").isNotNull(), F.coalesce("parent_name", "category_name"))
     return with_cat.withColumn("parent_category_name", parent_name).drop("parent_name", "parent_category_id")

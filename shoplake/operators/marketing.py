@@ -54,9 +54,12 @@ def dim_customers_rfm(dim_customers: DataFrame, as_of: dt.date, scoring: str = "
     rec = F.col("recency_days").asc() if best_first else F.col("recency_days").desc()
     freq = F.col("frequency").desc() if best_first else F.col("frequency").asc()
     mon = F.col("monetary").desc() if best_first else F.col("monetary").asc()
-    scored = add_tile(base, [rec, cid], 5, "r_score")
-    scored = add_tile(scored, [freq, cid], 5, "f_score")
-    scored = add_tile(scored, [mon, cid], 5, "m_score")
+    from shoplake.operators.quantiles import SINGLE_TASK_MAX_ROWS
+
+    small = base.limit(SINGLE_TASK_MAX_ROWS + 1).count() <= SINGLE_TASK_MAX_ROWS
+    scored = add_tile(base, [rec, cid], 5, "r_score", small=small)
+    scored = add_tile(scored, [freq, cid], 5, "f_score", small=small)
+    scored = add_tile(scored, [mon, cid], 5, "m_score", small=small)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (
         F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")

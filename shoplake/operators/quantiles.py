@@ -69,13 +69,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank0",
 
 
 def add_tile(df: DataFrame, order: Sequence[Column], tiles: int, out_col: str,
-             single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+             single_task_max_rows: int = SINGLE_TASK_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Add ``out_col`` = ``ntile(tiles)`` over ``order``.
 
-    The row count is checked first: at most ``single_task_max_rows`` rows are
-    tiled by a plain window in one task; more are ranked range by range.
+    The row count is checked first (or ``small`` says its outcome): at most
+    ``single_task_max_rows`` rows are tiled by a plain window in one task; more
+    are ranked range by range.
     """
-    if single_task_max_rows > 0 and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+    if small is None:
+        small = single_task_max_rows > 0 and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows
+    if small:
         from pyspark.sql import Window
 
         return df.withColumn(out_col, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))

@@ -41,7 +41,20 @@ REFRESH_REPORT_DDL = (
 )
 
 
+# Date column of each date-keyed model. Rows are sorted by it within each
+# written file (a local sort, no shuffle), so Parquet row-group statistics let
+# date-window reads of the stored table skip most of it.
+DATE_KEYS = {
+    "stg_orders": "order_date", "stg_web_events": "event_date", "stg_web_sessions": "session_date",
+    "orders_enriched": "order_date", "session_funnel": "session_date", "fct_orders": "order_date",
+    "fct_order_items": "order_date",
+}
+
+
 def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if name in DATE_KEYS:
+        df = df.sortWithinPartitions(DATE_KEYS[name])
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
