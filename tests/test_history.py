@@ -185,3 +185,19 @@ def test_rebuild_rejects_conflicting_extract(spark):
     bad = {dt.date(2025, 1, 1): [product(1, D(2025, 1, 1)), product(1, D(2025, 1, 1), price="11.00")]}
     with pytest.raises(h.ConflictingExtractError):
         h.rebuild_timestamp_history(as_frame(spark, bad, "product_snapshots"), "product_id", h.PRODUCT_COLUMNS)
+
+
+def test_city_becoming_null_opens_a_version(spark):
+    def cust(city, signup=D(2024, 1, 1)):
+        return dict(customer_id=1, email="a@shop.test", first_name="Ann", last_name="Lee", country="SE", city=city,
+                    signup_ts=signup, marketing_channel="email", is_active=True)
+
+    extracts = {dt.date(2025, 6, 1): [cust("Ostreva")], dt.date(2025, 6, 2): [cust(None, D(2024, 2, 2))],
+                dt.date(2025, 6, 3): [cust(None)]}
+    frame = as_frame(spark, extracts, "customer_snapshots")
+    for hist in (h.rebuild_check_history(frame, "customer_id", h.CUSTOMER_COLUMNS, h.CUSTOMER_TRACKED),
+                 apply_extracts(spark, frame, fresh_work_dir(spark, "test_city_null"), h.CUSTOMER_HISTORY_DDL,
+                                _apply_customers)):
+        got = sorted(((r.valid_from, r.city, r.valid_to, r.signup_ts) for r in hist.collect()), key=lambda t: t[0])
+        assert got == [(D(2025, 6, 1), "Ostreva", D(2025, 6, 2), D(2024, 1, 1)),
+                       (D(2025, 6, 2), None, None, D(2024, 2, 2))]

@@ -185,3 +185,13 @@ def test_funnel_waterfall_lists_every_stage_when_empty(spark):
     got = [(r.stage_order, r.stage, r.total) for r in funnel_waterfall(empty, dt.date(2025, 7, 1)).collect()]
     assert got == [(1, "sessions", 0), (2, "product_views", 0), (3, "add_to_carts", 0), (4, "checkouts", 0),
                    (5, "purchases", 0)]
+
+
+def test_zero_price_has_zero_margin_share(spark):
+    m = models(spark, products=[
+        dict(product_id=1, sku="A", product_name="free sample", category_id=1, unit_price=Decimal("0.00"),
+             unit_cost=Decimal("1.00"), created_at=D(2024, 1, 1), updated_at=D(2024, 1, 1)),
+        dict(product_id=2, sku="B", product_name="lamp", category_id=1, unit_price=Decimal("3.00"),
+             unit_cost=Decimal("1.00"), created_at=D(2024, 1, 1), updated_at=D(2024, 1, 1))])
+    got = {r.product_id: (r.unit_margin, r.margin_pct) for r in m.stg_products.collect()}
+    assert got == {1: (Decimal("-1.00"), Decimal("0.0000")), 2: (Decimal("2.00"), Decimal("0.6667"))}
