@@ -95,14 +95,23 @@ FUNNEL_UPDATE_DDL = (
 )
 
 
-def session_funnel_updates(events: DataFrame) -> DataFrame:
+def session_funnel_updates(events: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Streaming per-session funnel state over an event stream.
 
     Copies of an event are dropped by id first; the aggregation's state (flags,
     count and purchased order per session) lives in the query's checkpoint, so it
     survives restarts, and a late event updates its session whenever it arrives.
+
+    By default every event id seen stays in the deduplication state, which is
+    exact whatever the delay of a copy. ``dedup_within`` (for example
+    ``"30 days"``) bounds that state instead: ids are kept only that long after
+    their landing time, for sources known to redeliver within that delay.
     """
-    unique = events.where(F.col("session_id").isNotNull()).dropDuplicates(["event_id"])
+    valid = events.where(F.col("session_id").isNotNull())
+    if dedup_within:
+        unique = valid.withWatermark("_ingested_at", dedup_within).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        unique = valid.dropDuplicates(["event_id"])
     name = F.lower("event_name")
     return unique.groupBy("session_id").agg(
         *[F.bool_or(name == stage).alias(flag) for flag, stage in FUNNEL_FLAGS],
@@ -112,9 +121,10 @@ def session_funnel_updates(events: DataFrame) -> DataFrame:
 
 
 def track_session_funnels(spark: SparkSession, source: str, updates: str, checkpoint: str,
-                          files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int | None = 1, available_now: bool = True,
+                          dedup_within: str | None = None) -> StreamingQuery:
     """Start keeping session funnels current; each batch writes the sessions it changed to ``updates``."""
-    agg = session_funnel_updates(read_event_stream(spark, source, files_per_batch))
+    agg = session_funnel_updates(read_event_stream(spark, source, files_per_batch), dedup_within)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(

@@ -72,3 +72,17 @@ def test_session_funnel_state_survives_restarts(spark):
     s1 = got["s1"]
     assert (s1.event_count, s1.reached_add_to_cart, s1.reached_purchase, s1.purchase_order_id) == (3, True, True, 7)
     assert got["s2"].event_count == 0 and got["s2"].reached_page_view is False and "zz" not in got
+
+
+def test_bounded_dedup_matches_exact_when_copies_are_timely(spark):
+    root = fresh_work_dir(spark, "test_funnel_bounded").removeprefix("file:")
+    source = f"{root}/source"
+    os.makedirs(source)
+    drop_file(spark, source, [event(1, "s1", "page_view", D(2025, 6, 1)), event(2, "s1", "purchase", D(2025, 6, 1),
+                                                                               order_id=4)], 0)
+    drop_file(spark, source, [event(2, "s1", "purchase", D(2025, 6, 2), order_id=4)], 1)
+    ev.track_session_funnels(spark, source, f"{root}/updates", f"{root}/cp", dedup_within="30 days").awaitTermination()
+    sessions = spark.createDataFrame([("s1", 5, D(2025, 6, 1), None, None, None, None, None, D(2025, 6, 1))],
+                                     raw_schema("web_sessions"))
+    row = ev.current_session_funnels(spark, sessions, f"{root}/updates").first()
+    assert (row.event_count, row.reached_purchase, row.purchase_order_id) == (2, True, 4)
