@@ -109,7 +109,10 @@ def session_funnel_updates(events: DataFrame, dedup_within: str | None = None) -
     """
     valid = events.where(F.col("session_id").isNotNull())
     if dedup_within:
-        unique = valid.withWatermark("_ingested_at", dedup_within).dropDuplicatesWithinWatermark(["event_id"])
+        # Watermarks need a zoned timestamp; the landing time is read in the session's zone.
+        unique = (valid.withColumn("_landed", F.col("_ingested_at").cast("timestamp"))
+                  .withWatermark("_landed", dedup_within).dropDuplicatesWithinWatermark(["event_id"])
+                  .drop("_landed"))
     else:
         unique = valid.dropDuplicates(["event_id"])
     name = F.lower("event_name")
