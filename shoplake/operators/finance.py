@@ -16,7 +16,9 @@ def fct_revenue_daily(orders: DataFrame) -> DataFrame:
     ``margin_pct`` divides by gross revenue (discounts and shipping included),
     unlike the order fact, which divides by item revenue.
     """
-    m = lambda c: F.sum(c).cast("decimal(14,2)")
+    def m(c: str):
+        return F.sum(c).cast("decimal(14,2)")
+
     daily = orders.where("is_completed").groupBy("order_date", "order_channel").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.count_distinct("customer_id").alias("unique_customers"),

@@ -101,7 +101,9 @@ FUNNEL_FLAG_COLUMNS = ["reached_page_view", "reached_product_view", "reached_add
 
 
 def funnel_gap(prefix: str = "") -> Column:
-    c = lambda n: F.col(prefix + n)
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
     return ((c("reached_purchase") & ~c("reached_checkout"))
             | (c("reached_checkout") & ~c("reached_add_to_cart"))
             | (c("reached_add_to_cart") & ~c("reached_product_view")))
