@@ -45,6 +45,8 @@ class ShopModels:
     def raw(self, table: str) -> DataFrame:
         if table in self.tables:
             return self.tables[table]
+        if self.location is None:
+            raise KeyError(f"no landed table {table!r} in this model graph")
         return read_raw(self.spark, self.location, table)
 
     # staging

@@ -135,6 +135,21 @@ def read_published(spark: SparkSession, target: str, model: str) -> DataFrame:
     return spark.read.parquet(f"{run}/{model}")
 
 
+def published_models(spark: SparkSession, target: str, as_of: dt.date = AS_OF) -> ShopModels:
+    """The model graph served from the published run's stored tables.
+
+    Reports built on it read stored marts, so their date filters reach the
+    Parquet scans instead of recomputing every model from the landed tables.
+    """
+    run = published_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no published run under {target}")
+    m = ShopModels(spark, tables={}, as_of=as_of)
+    for name in [*STAGED, *INTERMEDIATE, *CORE, *MARTS]:
+        m.use(name, spark.read.parquet(f"{run}/{name}"))
+    return m
+
+
 def register_views(spark: SparkSession, target: str) -> list[str]:
     """Expose every model of the published run as a temporary view of its name, for ad-hoc SQL."""
     run = published_run(spark, target)

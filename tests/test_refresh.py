@@ -62,3 +62,8 @@ def test_clean_run_publishes_and_failed_audit_keeps_it(spark):
     assert refresh.published_run(spark, target) == first
     assert "fct_orders" in refresh.register_views(spark, target)
     assert spark.sql("SELECT count(*) FROM fct_orders").first()[0] == 1
+    from shoplake.operators import reports
+
+    stored = refresh.published_models(spark, target)
+    top = reports.top_products(stored.fct_order_items, stored.product_categories, dt.date(2025, 7, 1)).collect()
+    assert [(r.sku, r.units, r.revenue) for r in top] == [("SKU-1", 2, Decimal("20.00"))]
