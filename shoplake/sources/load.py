@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.operators.dedup import latest_per_key
 from shoplake.sources import store
@@ -181,25 +182,58 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str],
     return latest_per_key(current.unionByName(batch), keys, order_col)
 
 
-def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame] | Sequence[tuple[str, DataFrame]],
-                   target: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Merge named batches, in order, into the versioned table at ``target`` and return it.
+UPSERT_LOG_DDL = "batch string, compacted boolean"
+
+
+def _delta_path(target: str, name: str) -> str:
+    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in name)
+    return f"{target}/deltas/batch={safe}"
+
+
+def merged_table(spark: SparkSession, target: str, keys: Sequence[str], schema: str,
+                 pending: Sequence[str] | None = None) -> DataFrame:
+    """The merged table at ``target``: per key, the latest row of the base and the pending deltas.
 
-    The names of merged batches are stored beside the table in the same
-    version, so a rerun after a stop skips batches already merged and resumes
-    with the next: none is lost or merged twice.
+    ``pending`` defaults to the batches the log lists as not yet compacted.
+    """
+    if pending is None:
+        log = store.read_current(spark, f"{target}/_batches", UPSERT_LOG_DDL).collect()
+        pending = [r["batch"] for r in log if not r["compacted"]]
+    base = store.read_current(spark, f"{target}/table", schema)
+    if not pending:
+        return base
+    deltas = spark.read.schema(schema).parquet(*[_delta_path(target, b) for b in pending])
+    return merge_latest(base, deltas.select(*base.columns), keys)
+
+
+def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame] | Sequence[tuple[str, DataFrame]],
+                   target: str, keys: Sequence[str], schema: str, compact_every: int = 8) -> DataFrame:
+    """Merge named batches, in order, into the stored table at ``target`` and return the merged table.
+
+    Merge on read: each batch is written once to its own delta folder and then
+    recorded in a batch log; the table is the latest row per key over the
+    compacted base and the logged deltas. Every ``compact_every`` batches the
+    deltas are folded into a new version of the base, so a batch costs a write
+    of its own rows, not of the whole table.
+
+    Reruns are safe at every step: a batch already logged is skipped; a delta
+    written but not logged is overwritten by the rerun; a base version written
+    before the log marks its batches compacted only repeats rows the merge
+    absorbs, since keeping the latest row per key is idempotent. For the same
+    reason the result does not depend on batch order or repetition.
     """
     items = list(batches.items()) if isinstance(batches, Mapping) else list(batches)
+    columns = StructType.fromDDL(schema).fieldNames()
     log_root = f"{target}/_batches"
+    log = {r["batch"]: r["compacted"] for r in store.read_current(spark, log_root, UPSERT_LOG_DDL).collect()}
     for name, batch in items:
-        merged_names = {r[0] for r in store.read_current(spark, log_root, "batch string").collect()}
-        if name in merged_names:
+        if name in log:
             continue
-        current = store.read_current(spark, f"{target}/table", schema)
-        nxt = merge_latest(current, batch.select(*current.columns), keys)
-        store.write_next(nxt, f"{target}/table")
-        names = spark.createDataFrame([(n,) for n in sorted(merged_names | {name})], "batch string")
-        # The log version is written after the table version; a stop between the
-        # two reruns the batch, which the merge absorbs since it is idempotent.
-        store.write_next(names.coalesce(1), log_root)
-    return store.read_current(spark, f"{target}/table", schema)
+        batch.select(*columns).write.mode("overwrite").parquet(_delta_path(target, name))
+        log[name] = False
+        pending = [b for b, done in log.items() if not done]
+        if len(pending) >= compact_every:
+            store.write_next(merged_table(spark, target, keys, schema, pending), f"{target}/table")
+            log = {b: True for b in log}
+        store.write_next(spark.createDataFrame(sorted(log.items()), UPSERT_LOG_DDL).coalesce(1), log_root)
+    return merged_table(spark, target, keys, schema)

@@ -92,3 +92,15 @@ def test_write_mart_keeps_descriptions(spark):
     v = load.write_mart(df, target, "Daily things", {"v": "value of a thing"})
     schema = spark.read.parquet(store.version_path(target, v)).schema
     assert schema["v"].metadata == {"comment": "value of a thing", "table_comment": "Daily things"}
+
+
+def test_upsert_compacts_and_stays_equal(spark):
+    ddl = RAW_DDL["shop_orders"]
+    batches = [(f"b{i}", rows_for(spark, "shop_orders", [
+        order(i % 3, 1, D(2025, 1, 1), status=f"s{i}", _ingested_at=D(2025, 1, 1 + i)),
+        order(100 + i, 2, D(2025, 1, 2), _ingested_at=D(2025, 1, 1 + i))])) for i in range(7)]
+    compacted = load.upsert_batches(spark, batches, fresh_work_dir(spark, "uc1"), ["order_id"], ddl, compact_every=3)
+    plain = load.upsert_batches(spark, batches, fresh_work_dir(spark, "uc2"), ["order_id"], ddl, compact_every=100)
+    assert sorted(compacted.collect()) == sorted(plain.collect())
+    got = {r.order_id: r.status for r in compacted.collect()}
+    assert got[0] == "s6" and got[1] == "s4" and got[2] == "s5" and len(got) == 10
