@@ -167,28 +167,6 @@ def check_funnel_monotonic(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_funnel_monotonic(ShopModels(spark, location).session_funnel)
 
 
-def declared_models(models: ShopModels, location: str | None, with_rfm: bool = True) -> dict[str, DataFrame]:
-    """Every checked model by name: current landed rows, staged and intermediate models and marts."""
-    spark = models.spark
-    out: dict[str, DataFrame] = {}
-    for t in SHOP_TABLES:
-        out[t] = current_rows(models.raw(t), t)
-    out["currency_rates"] = models.raw("currency_rates")
-    for name in ["stg_customers", "stg_categories", "stg_products", "stg_orders", "stg_order_items",
-                 "stg_payments", "stg_shipments", "stg_web_sessions", "stg_web_events", "orders_enriched",
-                 "customer_first_order", "session_funnel", "dim_customers", "dim_products", "fct_orders",
-                 "fct_order_items", "fct_revenue_daily", "fct_margin_by_category", "fct_payments_summary",
-                 "fct_customer_cohorts", "fct_funnel_daily", "fct_channel_attribution"]:
-        out[name] = getattr(models, name)
-    if with_rfm:
-        out["dim_customers_rfm"] = models.dim_customers_rfm("reference")
-    if location is not None:
-        from shoplake.plans.marts import dim_dates
-
-        out["dim_dates"] = dim_dates(spark, location)
-    return out
-
-
 def custom_checks(models: ShopModels, run_ts: dt.datetime = FUTURE_ORDERS_RUN_TS) -> dict[str, DataFrame]:
     return {
         "assert_order_totals_match_items": quality.check_order_totals(models.orders_enriched),

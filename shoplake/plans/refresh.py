@@ -18,7 +18,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators import quality
 from shoplake.plans.checks import SHOP_TABLES, custom_checks
@@ -26,7 +25,7 @@ from shoplake.plans.models import ShopModels
 from shoplake.plans.params import AS_OF, FUTURE_ORDERS_RUN_TS
 from shoplake.session import fresh_work_dir
 from shoplake.sources import store
-from shoplake.sources.load import current_rows
+from shoplake.sources.load import current_rows, store_failures
 
 STAGED = ["stg_customers", "stg_categories", "stg_products", "stg_orders", "stg_order_items", "stg_payments",
           "stg_shipments", "stg_web_sessions", "stg_web_events"]
@@ -98,7 +97,7 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
     failing = {r[0] for r in report_rows if r[5] != "pass"}
     for name, violations in custom.items():
         if name in failing:
-            violations.write.mode("errorifexists").parquet(f"{run_path}/_audit/{name}")
+            store_failures(violations, f"{run_path}/_audit/{name}")
     return report_rows
 
 
