@@ -284,12 +284,13 @@ def _model_check_frames(model: str, df: DataFrame, model_checks: Sequence[Check]
 
 
 def evaluate_checks(models: Mapping[str, DataFrame], custom: Mapping[str, DataFrame] | None = None,
-                    checks: Sequence[Check] = DECLARED_CHECKS, parallelism: int = 8) -> list[tuple]:
+                    checks: Sequence[Check] = DECLARED_CHECKS, parallelism: int = 16) -> list[tuple]:
     """Evaluate ``checks`` over ``models``; one report tuple per check.
 
     Each model's checks are one aggregation plus one anti join per
     relationship; each returns a single row, so only counts reach the driver.
-    These queries are independent and run as concurrent jobs. Checks on models
+    These queries are independent and run as concurrent jobs: most of a small
+    job's time is scheduling latency, which concurrency hides. Checks on models
     absent from ``models`` are skipped. ``custom`` maps a hand-written check's
     name to its DataFrame of violations.
     """

@@ -58,7 +58,7 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _store_all(spark: SparkSession, frames: dict[str, DataFrame], run_path: str, parallelism: int = 8
+def _store_all(spark: SparkSession, frames: dict[str, DataFrame], run_path: str, parallelism: int = 16
                ) -> dict[str, DataFrame]:
     from concurrent.futures import ThreadPoolExecutor
 
@@ -95,9 +95,11 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
     custom = custom_checks(m, run_ts)
     report_rows = quality.evaluate_checks(models, custom)
     failing = {r[0] for r in report_rows if r[5] != "pass"}
-    for name, violations in custom.items():
-        if name in failing:
-            store_failures(violations, f"{run_path}/_audit/{name}")
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: store_failures(item[1], f"{run_path}/_audit/{item[0]}"),
+                      [(name, v) for name, v in custom.items() if name in failing]))
     return report_rows
 
 
