@@ -117,16 +117,23 @@ def dim_products(products: DataFrame, categories: DataFrame, items: DataFrame, o
     )
 
 
-def fct_orders(enriched: DataFrame, first_order: DataFrame) -> DataFrame:
+def orders_per_customer(orders: DataFrame) -> DataFrame:
+    """Row count of each customer_id among the orders (a partial aggregation, one row per customer)."""
+    return orders.groupBy("customer_id").count()
+
+
+def fct_orders(enriched: DataFrame, first_order: DataFrame, hot: list | None = None) -> DataFrame:
     """Order fact of every status with margin share and new/repeat order type.
 
     An order is ``new`` when its date is the customer's first completed order
     date (whatever its own status), else ``repeat``. The join is on customer_id,
-    where one account can hold a large share of orders; adaptive execution splits
-    such a skewed partition.
+    where one account can hold a large share of orders: the customers in ``hot``
+    (see ``joins.hot_keys``) are joined by broadcast, the rest by a shuffled join.
     """
+    from shoplake.operators.joins import join_splitting_hot_keys
+
     firsts = first_order.select("customer_id", "first_order_date")
-    joined = enriched.join(firsts, "customer_id", "left")
+    joined = join_splitting_hot_keys(enriched, firsts, "customer_id", "left", hot or [])
     order_type = F.when(F.col("order_date") == F.col("first_order_date"), "new").otherwise("repeat")
     return joined.select(
         "order_id", "customer_id", "order_ts", "order_date", "order_status", "order_channel", "currency",

@@ -21,3 +21,39 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     returned unmarked, and the planner uses a shuffled join instead.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+# A key holding more rows than this on the big side of a join is treated as hot.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys handled by the split; the hot side's lookup rows are broadcast, so this bounds that broadcast.
+MAX_HOT_KEYS = 100_000
+
+
+def hot_keys(key_counts: DataFrame, key: str, count_col: str = "count", threshold: int = HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys whose row count in ``key_counts`` is above ``threshold``.
+
+    ``key_counts`` is an aggregate (one row per key), so only the hot keys reach
+    the driver; there are at most total rows / ``threshold`` of them. Beyond
+    ``max_keys`` none are returned and joins fall back to adaptive execution's
+    skew split.
+    """
+    rows = key_counts.where(F.col(count_col) > threshold).select(key).limit(max_keys + 1).collect()
+    return [r[0] for r in rows] if len(rows) <= max_keys else []
+
+
+def join_splitting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """``big.join(lookup, key, how)`` with the rows of ``hot`` keys joined by broadcast.
+
+    ``lookup`` must hold few rows per key (a dimension or per-key aggregate), so
+    its hot-key rows are a bounded broadcast. The hot keys' many big-side rows
+    then never meet in one shuffle partition; the other keys take an ordinary
+    shuffled join.
+    """
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    not_hot = F.col(key).isNull() | ~is_hot
+    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    rest = big.where(not_hot).join(lookup.where(not_hot), key, how)
+    return hot_part.unionByName(rest)

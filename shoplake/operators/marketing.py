@@ -11,10 +11,16 @@ from shoplake.functions.columns import ratio
 from shoplake.operators.quantiles import add_tile
 
 
-def fct_customer_cohorts(orders: DataFrame, first_order: DataFrame) -> DataFrame:
-    """Completed orders by first-order month and calendar months since the first order."""
+def fct_customer_cohorts(orders: DataFrame, first_order: DataFrame, hot: list | None = None) -> DataFrame:
+    """Completed orders by first-order month and calendar months since the first order.
+
+    Customers in ``hot`` (accounts with very many orders) join their first
+    order by broadcast; the rest by a shuffled join.
+    """
+    from shoplake.operators.joins import join_splitting_hot_keys
+
     firsts = first_order.select("customer_id", "first_order_date")
-    joined = orders.where("is_completed").join(firsts, "customer_id", "inner")
+    joined = join_splitting_hot_keys(orders.where("is_completed"), firsts, "customer_id", "inner", hot or [])
     offset = (
         (F.year("order_date") - F.year("first_order_date")) * 12
         + (F.month("order_date") - F.month("first_order_date"))

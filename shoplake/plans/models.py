@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import core, enrich, finance, marketing, staging
+from shoplake.operators.joins import HOT_KEY_ROWS
 from shoplake.plans.params import AS_OF
 from shoplake.sources.raw import read_raw
 
@@ -27,13 +28,15 @@ class ShopModels:
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None,
-                 tables: Mapping[str, DataFrame] | None = None, as_of: dt.date = AS_OF):
+                 tables: Mapping[str, DataFrame] | None = None, as_of: dt.date = AS_OF,
+                 hot_key_rows: int | None = None):
         if location is None and tables is None:
             raise ValueError("give a location or tables")
         self.spark = spark
         self.location = location
         self.tables = dict(tables or {})
         self.as_of = as_of
+        self.hot_key_rows = hot_key_rows if hot_key_rows is not None else HOT_KEY_ROWS
         self._rfm: dict[str, DataFrame] = {}
 
     def use(self, name: str, df: DataFrame) -> None:
@@ -113,9 +116,16 @@ class ShopModels:
         return core.dim_products(self.stg_products, self.stg_categories, self.stg_order_items, self.stg_orders,
                                  self.as_of)
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers with more orders than one task should join alone (usually none)."""
+        from shoplake.operators.joins import hot_keys
+
+        return hot_keys(core.orders_per_customer(self.stg_orders), "customer_id", threshold=self.hot_key_rows)
+
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return core.fct_orders(self.orders_enriched, self.customer_first_order)
+        return core.fct_orders(self.orders_enriched, self.customer_first_order, self.hot_customers)
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
@@ -137,7 +147,7 @@ class ShopModels:
     # marketing marts
     @cached_property
     def fct_customer_cohorts(self) -> DataFrame:
-        return marketing.fct_customer_cohorts(self.fct_orders, self.customer_first_order)
+        return marketing.fct_customer_cohorts(self.fct_orders, self.customer_first_order, self.hot_customers)
 
     def dim_customers_rfm(self, scoring: str = "reference") -> DataFrame:
         """RFM scores; computing them runs jobs (range partitioning and checkpoints)."""
