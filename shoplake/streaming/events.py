@@ -43,7 +43,9 @@ def land_event_batch(batch: DataFrame, batch_id: int, output: str, quarantine: s
 
     An event is new when no earlier batch landed its id. Copies of one event
     share its timestamp, so earlier batches are read only in the batch's event
-    months (partition pruning on ``event_month``).
+    months (partition pruning on ``event_month``) and only where their ids fall
+    in the batch's id range: landed files are sorted by id, so Parquet row-group
+    statistics skip the rest.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -54,13 +56,16 @@ def land_event_batch(batch: DataFrame, batch_id: int, output: str, quarantine: s
             "event_id", "session_id", "event_ts", F.to_date("event_ts").alias("event_date"),
             F.lower("event_name").alias("event_name"), "product_id", "order_id", "_ingested_at")
         events = events.withColumn("event_month", F.date_format("event_ts", "yyyy-MM"))
-        months = [r[0] for r in events.select("event_month").distinct().collect()]
-        if store.path_exists(spark, output) and months:
+        seen = events.agg(F.collect_set("event_month").alias("months"), F.min("event_id").alias("lo"),
+                          F.max("event_id").alias("hi")).first()
+        if store.path_exists(spark, output) and seen["months"]:
             earlier = (spark.read.schema(LANDED_EVENTS_DDL + ", batch_id bigint, event_month string").parquet(output)
-                       .where((F.col("batch_id") < batch_id) & F.col("event_month").isin(months))
+                       .where((F.col("batch_id") < batch_id) & F.col("event_month").isin(seen["months"])
+                              & F.col("event_id").between(seen["lo"], seen["hi"]))
                        .select("event_id"))
             events = events.join(earlier, "event_id", "left_anti")
-        events.write.mode("overwrite").partitionBy("event_month").parquet(f"{output}/batch_id={batch_id}")
+        (events.sortWithinPartitions("event_id").write.mode("overwrite").partitionBy("event_month")
+         .parquet(f"{output}/batch_id={batch_id}"))
     finally:
         batch.unpersist()
 
