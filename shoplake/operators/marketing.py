@@ -35,16 +35,17 @@ def fct_customer_cohorts(orders: DataFrame, first_order: DataFrame, hot: list |
     )
 
 
-RFM_SCORINGS = ("reference", "best_is_5")
+RFM_SCORINGS = ("best_is_1", "best_is_5")
 
 
-def dim_customers_rfm(dim_customers: DataFrame, as_of: dt.date, scoring: str = "reference") -> DataFrame:
+def dim_customers_rfm(dim_customers: DataFrame, as_of: dt.date, scoring: str = "best_is_1") -> DataFrame:
     """Recency, frequency and monetary quintiles and a segment per purchasing customer.
 
-    ``scoring='reference'`` sorts recency ascending and frequency and monetary
-    descending before tiling, so tile 1 holds the most recent, most frequent and
-    highest-spending customers and 'Champions' (all scores >= 4) are the least
-    engaged. ``scoring='best_is_5'`` reverses the three sorts so that 5 is best.
+    ``scoring='best_is_1'`` (the warehouse's published scores) sorts recency
+    ascending and frequency and monetary descending before tiling, so tile 1
+    holds the most recent, most frequent and highest-spending customers and
+    'Champions' (all scores >= 4) are the least engaged. ``scoring='best_is_5'``
+    reverses the three sorts so that 5 is best.
     Ties are broken by customer_id ascending in both.
     """
     if scoring not in RFM_SCORINGS:
@@ -55,7 +56,7 @@ def dim_customers_rfm(dim_customers: DataFrame, as_of: dt.date, scoring: str = "
         F.col("lifetime_orders").alias("frequency"),
         F.col("lifetime_revenue").alias("monetary"),
     )
-    best_first = scoring == "reference"
+    best_first = scoring == "best_is_1"
     cid = F.col("customer_id").asc()
     rec = F.col("recency_days").asc() if best_first else F.col("recency_days").desc()
     freq = F.col("frequency").desc() if best_first else F.col("frequency").asc()

@@ -120,7 +120,7 @@ def fct_customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dim_customers_rfm(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return _models(spark, location, as_of).dim_customers_rfm("reference")
+    return _models(spark, location, as_of).dim_customers_rfm("best_is_1")
 
 
 def dim_customers_rfm_best_is_5(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -158,7 +158,7 @@ def cohort_heatmap(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rfm_segment_summary(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return reports.rfm_segment_summary(_models(spark, location, as_of).dim_customers_rfm("reference"))
+    return reports.rfm_segment_summary(_models(spark, location, as_of).dim_customers_rfm("best_is_1"))
 
 
 def funnel_waterfall(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -174,7 +174,7 @@ def revenue_yesterday(spark: SparkSession, location: str, as_of: dt.date = AS_OF
 
 
 def top_cannot_lose_customers(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
-    rfm = _models(spark, location, as_of).dim_customers_rfm("reference")
+    rfm = _models(spark, location, as_of).dim_customers_rfm("best_is_1")
     return reports.top_segment_customers(rfm, "Cannot Lose Them", 50)
 
 

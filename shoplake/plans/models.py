@@ -149,7 +149,7 @@ class ShopModels:
     def fct_customer_cohorts(self) -> DataFrame:
         return marketing.fct_customer_cohorts(self.fct_orders, self.customer_first_order, self.hot_customers)
 
-    def dim_customers_rfm(self, scoring: str = "reference") -> DataFrame:
+    def dim_customers_rfm(self, scoring: str = "best_is_1") -> DataFrame:
         """RFM scores; computing them runs jobs (range partitioning and checkpoints)."""
         if scoring not in self._rfm:
             self._rfm[scoring] = marketing.dim_customers_rfm(self.dim_customers, self.as_of, scoring)

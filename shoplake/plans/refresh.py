@@ -85,7 +85,7 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
             m.use(name, df)
         stored.update(written)
     last = {name: getattr(m, name) for name in MARTS}
-    last["dim_customers_rfm"] = m.dim_customers_rfm("reference")
+    last["dim_customers_rfm"] = m.dim_customers_rfm("best_is_1")
     last["dim_dates"] = dim_dates(spark, location)
     stored.update(_store_all(spark, last, run_path))
 

@@ -85,7 +85,7 @@ def test_cohort_offsets_count_calendar_months(spark):
 def test_equal_frequency_tiles_in_id_order(spark):
     orders = [order(i, i, D(2025, 6, 1)) for i in range(1, 8)]
     m = models(spark, customers=[customer(i) for i in range(1, 8)], shop_orders=orders)
-    rfm = {r.customer_id: r.f_score for r in m.dim_customers_rfm("reference").collect()}
+    rfm = {r.customer_id: r.f_score for r in m.dim_customers_rfm("best_is_1").collect()}
     assert [rfm[i] for i in range(1, 8)] == [1, 1, 2, 2, 3, 4, 5]
 
 
@@ -96,7 +96,7 @@ def test_rfm_directions(spark):
         for k in range(c):
             orders.append(order(c * 10 + k, c, D(2025, 1, 1) + dt.timedelta(days=30 * c), total=f"{c * 10}.00"))
     m = models(spark, customers=[customer(i) for i in range(1, 6)], shop_orders=orders)
-    ref = {r.customer_id: r for r in m.dim_customers_rfm("reference").collect()}
+    ref = {r.customer_id: r for r in m.dim_customers_rfm("best_is_1").collect()}
     best = {r.customer_id: r for r in m.dim_customers_rfm("best_is_5").collect()}
     assert ref[5].rfm_score == 111 and ref[5].rfm_segment == "Hibernating"
     assert best[5].rfm_score == 555 and best[5].rfm_segment == "Champions"
