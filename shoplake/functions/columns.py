@@ -60,3 +60,12 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def cents_to_dollars(cents: Column | str, scale: int = 2) -> Column:
     """An integer amount in cents as a currency amount ``decimal(21, scale)``, rounded half away from zero."""
     return F.round(_col(cents).cast("decimal(19,0)") / F.lit(100), scale).cast(f"decimal(21,{scale})")
+
+
+def wall_clock(ts) -> Column:
+    """A ``timestamp_ntz`` literal of the wall-clock time ``ts`` (a naive ``datetime``).
+
+    Built from its ISO text, so neither the Python process's zone nor the
+    session's zone shifts it.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

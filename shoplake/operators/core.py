@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import ratio
+from shoplake.functions.columns import ratio, wall_clock
 
 
 def _midnight_days_before(as_of: dt.date, days: int) -> F.Column:
-    return F.lit(dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())).cast("timestamp_ntz")
+    return wall_clock(dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time()))
 
 
 def customer_order_rollup(enriched: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from shoplake.functions.columns import wall_clock
 
 PRODUCT_COLUMNS = ["product_id", "sku", "product_name", "category_id", "unit_price", "unit_cost", "is_active",
                    "updated_at"]
@@ -62,7 +63,7 @@ def _differs(cols: Sequence[str]) -> Column:
 
 def _apply(history: DataFrame, source: DataFrame, key: str, columns: Sequence[str], run_ts: dt.datetime,
            opens_at: Column, changed: Column, closes_at: Column) -> DataFrame:
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = wall_clock(run_ts)
     closed = history.where(F.col("valid_to").isNotNull())
     current = history.where(F.col("valid_to").isNull())
     j = current.alias("h").join(source.alias("s"), F.col(f"h.{key}") == F.col(f"s.{key}"), "full_outer")
@@ -100,7 +101,7 @@ def apply_check_snapshot(history: DataFrame, extract: DataFrame, key: str, colum
                          tracked: Sequence[str], run_ts: dt.datetime) -> DataFrame:
     """Next history after one extract: any null-safe change in ``tracked`` opens a version at ``run_ts``."""
     source = validated_extract(extract, key, columns)
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = wall_clock(run_ts)
     changed = F.coalesce(F.col(f"h.{key}").isNotNull() & F.col(f"s.{key}").isNotNull() & _differs(tracked),
                          F.lit(False))
     return _apply(history, source, key, columns, run_ts, opens_at=run, changed=changed, closes_at=run)
@@ -108,7 +109,7 @@ def apply_check_snapshot(history: DataFrame, extract: DataFrame, key: str, colum
 
 def as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
     """The versions valid at ``ts``: ``valid_from <= ts < valid_to``, open-ended while current."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = wall_clock(ts)
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 
@@ -138,7 +139,7 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     cols = history.columns
     a = history.select(*[F.col(c).alias(f"a_{c}") for c in cols])
     b = history.select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    far = wall_clock(dt.datetime(9999, 12, 31))
     a_end, b_end = F.coalesce("a_valid_to", far), F.coalesce("b_valid_to", far)
     first = (F.col("a_valid_from") < F.col("b_valid_from")) | (
         (F.col("a_valid_from") == F.col("b_valid_from"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from shoplake.functions.columns import wall_clock
 
 # ---------------------------------------------------------------- generic kinds
 
@@ -68,7 +69,7 @@ def check_freshness(latest: Mapping[str, DataFrame], run_ts: dt.datetime,
     ``latest`` maps a table name to its landed rows. Each table contributes one
     aggregated row, so the union is as small as the number of tables.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     rows = [
         df.agg(F.max("_ingested_at").alias("latest_ingested_at")).select(
             F.lit(name).alias("table_name"), "latest_ingested_at")
@@ -92,7 +93,7 @@ def check_order_totals(enriched: DataFrame, tolerance: str = "0.02") -> DataFram
 def check_no_future_orders(orders: DataFrame, run_ts: dt.datetime, grace: dt.timedelta = dt.timedelta(days=1)
                            ) -> DataFrame:
     """Orders stamped later than ``run_ts + grace``."""
-    limit = F.lit(run_ts + grace).cast("timestamp_ntz")
+    limit = wall_clock(run_ts + grace)
     return orders.where(F.col("order_ts") > limit).select("order_id", "customer_id", "order_ts")
 
 

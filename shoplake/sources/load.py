@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from shoplake.functions.columns import wall_clock
 
 from shoplake.operators.dedup import latest_per_key
 from shoplake.sources import store
@@ -100,7 +101,7 @@ def conform(df: DataFrame, table: str, run_ts=None) -> DataFrame:
     cols = []
     for field in raw_schema(table).fields:
         if field.name == "_ingested_at" and run_ts is not None:
-            cols.append(F.lit(run_ts).cast(field.dataType).alias(field.name))
+            cols.append(wall_clock(run_ts).cast(field.dataType).alias(field.name))
         elif field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:

@@ -64,3 +64,15 @@ def test_dim_dates_calendar_attributes(spark):
     assert (jan1.day_of_week, jan1.iso_week, jan1.is_weekend) == (0, 52, True)
     assert jan1.day_name == "Sunday   " and jan1.year_month == "2023-01" and jan1.month_short_name == "Jan"
     assert jan1.quarter_start_date == dt.date(2023, 1, 1)
+
+
+def test_wall_clock_literal_ignores_session_zone(spark):
+    from shoplake.functions.columns import wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = spark.range(1).select(wall_clock(dt.datetime(2025, 7, 2, 0, 0, 0, 5)).alias("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2025, 7, 2, 0, 0, 0, 5)
