@@ -55,7 +55,11 @@ def test_clean_run_publishes_and_failed_audit_keeps_it(spark):
     assert first is not None and refresh.read_published(spark, target, "fct_revenue_daily").count() == 1
 
     tables["shop_orders"].append(order(2, 1, D(2025, 6, 12), status="Delivered"))
-    report = refresh.refresh_marts(spark, write_tables(spark, tables), target)
+    from shoplake.__main__ import main
+
+    dirty = write_tables(spark, tables)
+    assert main(["refresh", "--location", dirty, "--target", fresh_work_dir(spark, "test_cli")], spark=spark) == 1
+    report = refresh.refresh_marts(spark, dirty, target)
     failing = {r.check_name for r in report.collect() if r.status != "pass"}
     assert "accepted_values_shop_orders_status" in failing
     assert not report.first().published
