@@ -240,9 +240,6 @@ DECLARED_CHECKS: list[Check] = [
     Check("currency_rates", "rate", "between", lo=0),
 ]
 
-# The hand-written checks, evaluated by their own functions.
-CUSTOM_CHECKS = ["assert_order_totals_match_items", "assert_no_future_orders", "assert_funnel_monotonic"]
-
 REPORT_SCHEMA = "check_name string, model string, column_name string, kind string, failures bigint, status string"
 
 

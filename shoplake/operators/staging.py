@@ -14,9 +14,6 @@ from shoplake.operators.dedup import latest_per_key
 
 COMPLETED_STATUSES = ["paid", "shipped", "delivered"]
 
-# Funnel stage of each clickstream event name, in stage order.
-FUNNEL_EVENTS = ["page_view", "view_product", "add_to_cart", "checkout_start", "purchase"]
-
 
 def stg_customers(customers: DataFrame) -> DataFrame:
     c = latest_per_key(customers, ["customer_id"])

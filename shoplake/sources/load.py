@@ -15,7 +15,6 @@ from shoplake.sources import store
 from shoplake.sources.raw import read_raw
 from shoplake.sources.schemas import RAW_KEYS, REQUIRED_COLUMNS
 
-LOAD_REPORT_DDL = "table_name string, rows_read bigint, rows_quarantined bigint, rows_loaded bigint"
 
 
 def missing_required(columns: Sequence[str]):
