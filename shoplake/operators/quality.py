@@ -32,7 +32,12 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no parent ``field_``."""
+    """Child rows whose non-NULL ``col`` matches no parent ``field_``.
+
+    A left anti join on the key. A key shared by a large share of child rows
+    (one account's orders) lands in one shuffle partition of the child side,
+    which adaptive execution's skew-join split divides across tasks.
+    """
     keys = parent.select(F.col(field_).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     return child.where(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("_parent_key"), "left_anti")
