@@ -81,3 +81,47 @@ def fct_payments_summary(payments: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("refunded_amount").cast("decimal(22,2)").alias("refunded_amount"),
         rate.alias("capture_rate"),
     )
+
+
+def rate_validity(rates: DataFrame) -> DataFrame:
+    """Each currency's USD rate with the interval it is in force: from its date to the code's next rate date.
+
+    Codes are matched as given. A (code, date) with two different rates is
+    ambiguous: its rate is NULL, so orders of that interval stay unconverted.
+    The lookup holds one row per currency and month, a small table.
+    """
+    from pyspark.sql import Window
+
+    valid = rates.where(F.col("currency_code").isNotNull() & F.col("rate").isNotNull() & F.col("rate_date").isNotNull())
+    per_day = valid.groupBy("currency_code", "rate_date").agg(
+        F.min("rate").alias("lo"), F.max("rate").alias("hi"))
+    w = Window.partitionBy("currency_code").orderBy("rate_date")
+    return per_day.select(
+        "currency_code",
+        F.col("rate_date").alias("valid_from"),
+        F.lead("rate_date").over(w).alias("valid_to"),
+        F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("rate"),
+    )
+
+
+def revenue_daily_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Completed orders by ``(order_date, order_channel)`` with revenue converted to USD.
+
+    Each order takes the rate of its currency in force on its date (the latest
+    rate dated on or before it). Orders without an unambiguous rate are counted
+    in ``unconverted_orders`` and left out of ``gross_revenue_usd``.
+    """
+    from shoplake.operators.joins import broadcast_if_small
+
+    lookup = broadcast_if_small(rate_validity(rates))
+    done = orders.where("is_completed").select("order_id", "order_date", "order_channel", "currency",
+                                               "gross_revenue")
+    cond = ((done["currency"] == lookup["currency_code"]) & (lookup["valid_from"] <= done["order_date"])
+            & (lookup["valid_to"].isNull() | (done["order_date"] < lookup["valid_to"])))
+    joined = done.join(lookup, cond, "left")
+    usd = F.round(F.col("gross_revenue") * F.col("rate"), 2)
+    return joined.groupBy("order_date", "order_channel").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count_if(F.col("rate").isNull()).alias("unconverted_orders"),
+        F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(22,2)").alias("gross_revenue_usd"),
+    )

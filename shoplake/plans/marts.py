@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import core, reports
+from shoplake.operators import core, finance, reports
 from shoplake.operators.hierarchy import category_full_path as _category_full_path
 from shoplake.plans.models import ShopModels
 from shoplake.plans.params import AS_OF
@@ -110,6 +110,12 @@ def fct_margin_by_category(spark: SparkSession, location: str) -> DataFrame:
     return _models(spark, location).fct_margin_by_category
 
 
+def revenue_daily_usd(spark: SparkSession, location: str) -> DataFrame:
+    """Completed-order revenue by day and channel in USD, at the rate in force on each order's date."""
+    m = _models(spark, location)
+    return finance.revenue_daily_usd(m.fct_orders, m.raw("currency_rates"))
+
+
 def fct_payments_summary(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     return _models(spark, location, as_of).fct_payments_summary
 

@@ -195,3 +195,28 @@ def test_zero_price_has_zero_margin_share(spark):
              unit_cost=Decimal("1.00"), created_at=D(2024, 1, 1), updated_at=D(2024, 1, 1))])
     got = {r.product_id: (r.unit_margin, r.margin_pct) for r in m.stg_products.collect()}
     assert got == {1: (Decimal("-1.00"), Decimal("0.0000")), 2: (Decimal("2.00"), Decimal("0.6667"))}
+
+
+def test_usd_revenue_uses_the_rate_in_force(spark):
+    from shoplake.operators.finance import revenue_daily_usd
+
+    m = models(
+        spark,
+        shop_orders=[order(1, 1, D(2025, 5, 20), total="100.00", currency="EUR"),
+                     order(2, 1, D(2025, 6, 3), total="100.00", currency="EUR"),
+                     order(3, 1, D(2025, 7, 15), total="100.00", currency="EUR"),
+                     order(4, 1, D(2025, 6, 3), total="50.00", currency="GBP"),
+                     order(5, 1, D(2025, 6, 3), total="10.00")],
+        currency_rates=[
+            dict(currency_code="EUR", rate=Decimal("1.10"), rate_date=dt.date(2025, 5, 1)),
+            dict(currency_code="EUR", rate=Decimal("1.20"), rate_date=dt.date(2025, 6, 1)),
+            dict(currency_code="eur", rate=Decimal("9.99"), rate_date=dt.date(2025, 6, 1)),
+            dict(currency_code="GBP", rate=Decimal("1.30"), rate_date=dt.date(2025, 6, 1)),
+            dict(currency_code="GBP", rate=Decimal("1.31"), rate_date=dt.date(2025, 6, 1)),
+            dict(currency_code="USD", rate=Decimal("1.00"), rate_date=dt.date(2025, 5, 1)),
+        ])
+    got = {(r.order_date, r.orders_count, r.unconverted_orders): r.gross_revenue_usd
+           for r in revenue_daily_usd(m.fct_orders, m.raw("currency_rates")).collect()}
+    assert got == {(dt.date(2025, 5, 20), 1, 0): Decimal("110.00"),
+                   (dt.date(2025, 6, 3), 3, 1): Decimal("130.00"),
+                   (dt.date(2025, 7, 15), 1, 0): Decimal("120.00")}

@@ -9,7 +9,7 @@ PLANNED = ["stg_orders", "orders_enriched", "session_funnel", "dim_customers", "
            "fct_order_items", "fct_revenue_daily", "fct_margin_by_category", "fct_payments_summary",
            "fct_customer_cohorts", "fct_funnel_daily", "fct_channel_attribution", "top_products_30d",
            "revenue_moving_average", "category_margin_report", "cohort_heatmap", "funnel_waterfall",
-           "attribution_by_source", "revenue_reconciliation", "approx_daily_unique_visitors"]
+           "attribution_by_source", "revenue_reconciliation", "approx_daily_unique_visitors", "revenue_daily_usd"]
 
 
 def plan_text(df):
