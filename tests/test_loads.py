@@ -104,3 +104,12 @@ def test_upsert_compacts_and_stays_equal(spark):
     assert sorted(compacted.collect()) == sorted(plain.collect())
     got = {r.order_id: r.status for r in compacted.collect()}
     assert got[0] == "s6" and got[1] == "s4" and got[2] == "s5" and len(got) == 10
+
+
+def test_command_line_lands_tables(spark, capsys):
+    from shoplake.__main__ import main
+
+    target = fresh_work_dir(spark, "test_cli_load")
+    assert main(["load", "--location", data_dir("sf0.001"), "--target", target], spark=spark) == 0
+    assert "shop_orders" in capsys.readouterr().out
+    assert store.current_version(spark, f"{target}/shop_orders") == 1
