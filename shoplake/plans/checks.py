@@ -94,18 +94,28 @@ RELATIONS = [
 ]
 
 
-def check_relationships(spark: SparkSession, location: str) -> DataFrame:
-    """Current child rows whose non-NULL reference matches no current parent key."""
+def check_relationships(spark: SparkSession, location: str, hot_key_rows: int | None = None) -> DataFrame:
+    """Current child rows whose non-NULL reference matches no current parent key.
+
+    A reference value held by very many child rows (one account's orders) is
+    checked against a broadcast of its parent key, so it never fills one task;
+    the other values take an ordinary shuffled anti join.
+    """
+    from shoplake.operators.joins import HOT_KEY_ROWS, hot_keys, join_splitting_hot_keys
     from shoplake.sources.schemas import RAW_KEYS
 
+    threshold = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
     parts = []
     for child, col, parent, field in RELATIONS:
         key = RAW_KEYS[child][0]
-        child_df = _current(spark, location, child).select(key, col)
-        parent_keys = read_raw(spark, location, parent).select(field).distinct()
+        child_df = _current(spark, location, child).select(key, col).where(F.col(col).isNotNull())
+        parent_keys = read_raw(spark, location, parent).select(F.col(field).alias(col)).where(
+            F.col(col).isNotNull()).distinct()
         if parent == "products":
-            parent_keys = broadcast_if_small(parent_keys)
-        missing = quality.check_relationships(child_df, col, parent_keys, field)
+            missing = child_df.join(broadcast_if_small(parent_keys), col, "left_anti")
+        else:
+            hot = hot_keys(child_df.groupBy(col).count(), col, threshold=threshold)
+            missing = join_splitting_hot_keys(child_df, parent_keys, col, "left_anti", hot)
         parts.append(missing.select(F.lit(f"{child}.{col}").alias("relation"),
                                     F.col(key).cast("string").alias("child_key"),
                                     F.col(col).cast("string").alias("missing_value")))

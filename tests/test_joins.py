@@ -28,3 +28,11 @@ def test_marts_with_forced_hot_customers_are_unchanged(spark):
     assert_same_rows(split.fct_orders.collect(), plain.fct_orders.collect())
     assert_same_rows(split.fct_customer_cohorts.collect(), plain.fct_customer_cohorts.collect())
     assert "BroadcastHashJoin" in split.fct_orders._jdf.queryExecution().executedPlan().toString()
+
+
+def test_relationship_check_with_forced_hot_keys_is_unchanged(spark):
+    from shoplake.plans.checks import check_relationships
+
+    loc = data_dir("sf0.01")
+    assert_same_rows(check_relationships(spark, loc, hot_key_rows=5).collect(),
+                     check_relationships(spark, loc).collect())
