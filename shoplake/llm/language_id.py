@@ -131,8 +131,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     rows = rows.select(F.col(lang_col).cast("string").alias("lang"), order.alias("o"), F.substring(
         F.col(text_col), (F.pmod(order, F.greatest(F.length(text_col) - excerpt, F.lit(0)) + 1) + 1).cast("int"),
         F.lit(excerpt)).alias("excerpt"))
-    picked = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("o", "excerpt")))
-    sample = sorted((r.lang, r.o, r.excerpt) for r in picked.where(F.col("n") <= per_language).collect())
+    # An equal part comes from each of eight classes of hashes, so that no task ranks all rows of a language.
+    among = Window.partitionBy("lang", F.pmod("o", F.lit(8))).orderBy("o", "excerpt")
+    picked = rows.withColumn("n", F.row_number().over(among)).where(F.col("n") <= per_language // 8)
+    sample = sorted((r.lang, r.o, r.excerpt) for r in picked.collect())
     if not sample:
         return None
     names = sorted({lang for lang, _, _ in sample})

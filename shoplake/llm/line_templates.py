@@ -63,6 +63,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         # What else the document holds, told by its smallest line hash other than this line's.
         F.coalesce(F.when(F.get("least", F.lit(0)) == F.col("l.own"), F.get("least", F.lit(1)))
                    .otherwise(F.get("least", F.lit(0))), F.lit(0)).alias("rest"))
+    found = stored(found, "line-leaves")
 
     halves = found.select("_doc", "rest", F.explode(F.array("front", "back")).alias("leaf"))
     # Repetitions within a document weigh little here: they share one "rest" and are settled by the distinct count.

@@ -27,9 +27,10 @@ from shoplake.llm.tables import join_salted, possible_matches, stored
 
 VALUES, CHUNK = 64, 4
 MOST_DIFFERENCES = 2 * (VALUES // CHUNK) - 1
-# Signatures of one index key that are compared in one task, and shingles of one group.
-KEY_BLOCK = 8_192
-GROUP_BLOCK_SHINGLES = 2_000_000
+# A large group is compared block by block. Blocks grow with the square root of the group, from the first size up to
+# the second, which bounds a task's memory: signatures of an index key, and shingles of a group's texts.
+KEY_BLOCKS = (64, 16_384)
+GROUP_BLOCKS = (10_000, 4_000_000)
 
 _factors = np.random.default_rng(75).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -196,8 +197,9 @@ def _similar_texts(words: int, percent: int):
     return run
 
 
-def _in_blocks(members: DataFrame, blocks: F.Column) -> DataFrame:
+def _in_blocks(members: DataFrame, size: F.Column, limits: tuple[int, int]) -> DataFrame:
     """Repeat the members of a large group so that every two of its blocks meet under one (low, high)."""
+    blocks = F.ceil(F.greatest(F.sqrt(size / limits[0]), size / limits[1]))
     last = F.col("_blocks") - 1
     members = members.withColumn("_blocks", blocks.cast("bigint"))
     members = members.withColumn("_own", F.pmod(F.xxhash64("node"), "_blocks"))
@@ -232,7 +234,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chosen = stored(chosen, "index-keys")
     members = join_salted(possible_matches(keys, "key", chosen, "key"), chosen, "key")
     members = join_salted(members, texts.select("node", "signature"), "node")
-    members = _in_blocks(members, F.ceil(F.col("n") / KEY_BLOCK)).select("key", "low", "high", "node", "signature")
+    members = _in_blocks(members, F.col("n"), KEY_BLOCKS).select("key", "low", "high", "node", "signature")
     near = (members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInPandas(_near_signatures, "a bigint, b bigint"))
 
@@ -241,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = weights.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     groups = stored(join_salted(groups, total, "component"), "groups")
     members = possible_matches(rows.withColumnRenamed("doc_id", "node"), "node", groups, "node").join(groups, "node")
-    members = _in_blocks(members, F.ceil(F.col("total") / GROUP_BLOCK_SHINGLES))
+    members = _in_blocks(members, F.col("total"), GROUP_BLOCKS)
     links = (members.select("component", "low", "high", "node", "text").repartition("component", "low", "high")
              .sortWithinPartitions("component", "low", "high")
              .mapInPandas(_similar_texts(words, percent), "a bigint, b bigint"))

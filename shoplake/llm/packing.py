@@ -44,36 +44,53 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = WhitespaceSplit()
+        last = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.is_last = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
+        self.is_last[last] = True
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         probe = ["Straße", "Éclair", "año", "unbelievable"]
-        self.plain = [self._merge(p.lower()) for p in probe] == [self._encode(p) for p in probe]
+        self.plain = self._merge([p.lower() for p in probe]) == [self._encode(p) for p in probe]
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _merge(self, word: str) -> bytes:
-        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Ids of words in lower case, all split in one call; a word's last token is marked as such."""
+        letters = " ".join(words).encode().decode("latin-1").translate(self.letters | {32: " "})
+        ids = np.array(self.merger.encode_batch_fast([letters], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (np.flatnonzero(self.is_last[ids]) + 1) * 4
+        data, start, out = ids.tobytes(), 0, []
+        for end in ends.tolist():
+            out.append(data[start:end])
+            start = end
+        return out
 
     def _learn(self, words: set[str]) -> None:
         if len(self.words) + len(words) > CACHED_WORDS:
             self.words.clear()
             self.parts.clear()
+        split = {}
         for word in words:
             head = word.rstrip(_PUNCTUATION)
             # Letters and the punctuation behind them never share a token. From U+0130 on, case is less simple.
             if self.plain and head.isalpha() and max(head) < "\u0130":
-                head, tail = head.lower(), word[len(head):]
-                if head not in self.parts:
-                    self.parts[head] = self._merge(head)
-                if tail and tail not in self.parts:
-                    self.parts[tail] = self._encode(tail)
-                self.words[word] = self.parts[head] + self.parts[tail] if tail else self.parts[head]
+                split[word] = head.lower(), word[len(head):]
             else:
                 self.words[word] = self._encode(word)
+        new = list({head for head, _ in split.values()}.difference(self.parts))
+        if new:
+            self.parts.update(zip(new, self._merge(new), strict=True))
+        for word, (head, tail) in split.items():
+            if tail and tail not in self.parts:
+                self.parts[tail] = self._encode(tail)
+            self.words[word] = self.parts[head] + self.parts[tail] if tail else self.parts[head]
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""

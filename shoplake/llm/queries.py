@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, language_id, line_templates, near_duplicates, packing
+from shoplake.llm import (decontamination, language_id, license_scan, line_templates, main_text, near_duplicates, packing,
+                          perplexity, pseudonyms, quality_ratio)
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -29,6 +30,38 @@ def drop_recurring_lines(spark: SparkSession, location: str) -> DataFrame:
     return line_templates.drop_recurring_lines(table(spark, location, "documents"))
 
 
+def trusted_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Ids of documents labelled good and not toxic."""
+    return table(spark, location, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def replace_personal_values(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal values; PSEUDONYM_KEY holds the secret key."""
+    key = os.environ.get("PSEUDONYM_KEY", "shoplake")
+    return pseudonyms.replace_personal_values(table(spark, location, "documents"), key)
+
+
+def rate_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Counts, rules and log-likelihood ratio of every document."""
+    return quality_ratio.rate_quality(table(spark, location, "documents"), trusted_documents(spark, location))
+
+
+def extract_main_text(spark: SparkSession, location: str) -> DataFrame:
+    """The article of every web page and its length."""
+    pages = main_text.extract_main_text(table(spark, location, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def scan_licenses(spark: SparkSession, location: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence."""
+    return license_scan.scan_licenses(table(spark, location, "documents"))
+
+
+def rate_by_perplexity(spark: SparkSession, location: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones."""
+    return perplexity.rate_by_perplexity(table(spark, location, "documents"), trusted_documents(spark, location))
+
+
 def group_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Component of near-duplicates of every document, at 75 % similarity of five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, location, "documents"))
