@@ -13,6 +13,7 @@ scheduler can alert; failing checks are printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 
@@ -23,6 +24,11 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--location", required=True, help="folder holding the landed <table>.parquet files")
     p.add_argument("--target", required=True, help="folder the job writes (shared storage on a cluster)")
     p.add_argument("--cluster", action="store_true", help="use the large-cluster session settings")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    p.add_argument("--as-of", type=dt.date.fromisoformat, default=now.date(),
+                   help="date that marts report as of (default: today, UTC)")
+    p.add_argument("--run-ts", type=dt.datetime.fromisoformat, default=now,
+                   help="time after which orders count as future ones (default: now, UTC)")
     return p.parse_args(argv)
 
 
@@ -35,7 +41,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if args.command == "refresh":
         from shoplake.plans.refresh import refresh_marts
 
-        report = refresh_marts(spark, args.location, args.target).collect()
+        report = refresh_marts(spark, args.location, args.target, args.as_of, args.run_ts).collect()
         failing = [r for r in report if r.status != "pass"]
         for r in failing:
             print(f"FAIL {r.check_name}: {r.failures}")

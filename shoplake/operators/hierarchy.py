@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.joins import broadcast_if_small
 
 
-def category_full_path(categories: DataFrame, separator: str = " > ", max_depth: int = 10_000) -> DataFrame:
+def category_full_path(categories: DataFrame, separator: str = " > ") -> DataFrame:
     """Per category: its root, the steps to reach it and the names from root to category.
 
     Walks one parent per iteration for all unfinished categories at once, so the
@@ -30,7 +30,7 @@ def category_full_path(categories: DataFrame, separator: str = " > ", max_depth:
         F.lit(False).alias("cycle"),
     )
     done_parts = []
-    for _ in range(max_depth + 1):
+    while True:
         step = state.join(parents, F.col("next") == F.col("p_id"), "left")
         finished = F.col("p_id").isNull() | F.array_contains("seen", F.col("p_id"))
         step = step.withColumn("cycle", F.col("p_id").isNotNull() & F.array_contains("seen", F.col("p_id")))

@@ -10,8 +10,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; counting stops after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` holds at most ``max_rows`` rows; every task counts its own."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -23,23 +23,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-# A key holding more rows than this on the big side of a join is treated as hot.
+# A key holding more rows than this on the big side of a join is treated as hot, if it also holds more than a
+# thousandth of all rows; so there are never more than a thousand hot keys.
 HOT_KEY_ROWS = 1_000_000
-# Most hot keys handled by the split; the hot side's lookup rows are broadcast, so this bounds that broadcast.
-MAX_HOT_KEYS = 100_000
+HOT_KEY_SHARE = 1_000
 
 
-def hot_keys(key_counts: DataFrame, key: str, count_col: str = "count", threshold: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys whose row count in ``key_counts`` is above ``threshold``.
-
-    ``key_counts`` is an aggregate (one row per key), so only the hot keys reach
-    the driver; there are at most total rows / ``threshold`` of them. Beyond
-    ``max_keys`` none are returned and joins fall back to adaptive execution's
-    skew split.
-    """
-    rows = key_counts.where(F.col(count_col) > threshold).select(key).limit(max_keys + 1).collect()
-    return [r[0] for r in rows] if len(rows) <= max_keys else []
+def hot_keys(key_counts: DataFrame, key: str, count_col: str = "count", threshold: int = HOT_KEY_ROWS) -> list:
+    """Keys whose row count in ``key_counts`` (one row per key) makes them hot; NULL is never one of them."""
+    known = key_counts.where(F.col(key).isNotNull())
+    most, total = known.agg(F.max(count_col), F.sum(count_col)).first()
+    least = max(threshold, (total or 0) // HOT_KEY_SHARE)
+    if most is None or most <= least:
+        return []
+    return [r[0] for r in known.where(F.col(count_col) > least).select(key).collect()]
 
 
 def join_splitting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
@@ -52,8 +49,8 @@ def join_splitting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, how: st
     """
     if not hot:
         return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    not_hot = F.col(key).isNull() | ~is_hot
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))  # a NULL key is not hot
+    not_hot = ~is_hot
     hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     rest = big.where(not_hot).join(lookup.where(not_hot), key, how)
     return hot_part.unionByName(rest)

@@ -63,7 +63,7 @@ def dim_customers_rfm(dim_customers: DataFrame, as_of: dt.date, scoring: str = "
     mon = F.col("monetary").desc() if best_first else F.col("monetary").asc()
     from shoplake.operators.quantiles import SINGLE_TASK_MAX_ROWS
 
-    small = base.limit(SINGLE_TASK_MAX_ROWS + 1).count() <= SINGLE_TASK_MAX_ROWS
+    small = base.count() <= SINGLE_TASK_MAX_ROWS
     scored = add_tile(base, [rec, cid], 5, "r_score", small=small)
     scored = add_tile(scored, [freq, cid], 5, "f_score", small=small)
     scored = add_tile(scored, [mon, cid], 5, "m_score", small=small)

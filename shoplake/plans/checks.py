@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import ratio
 from shoplake.operators import quality
 from shoplake.operators.joins import broadcast_if_small
 from shoplake.plans.models import ShopModels
@@ -142,11 +143,13 @@ def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
 def check_between(spark: SparkSession, location: str) -> DataFrame:
     """Rows whose value breaks a declared inclusive range, keyed by rule and row key, as text."""
     m = ShopModels(spark, location)
+    # Wide enough for every share: the staged column is NULL where a share does not fit it.
+    share = ratio("unit_margin", "unit_price", on_zero=F.lit(0), precision=22)
     rules = [
         ("products.unit_price", _current(spark, location, "products"), "product_id", "unit_price", 0, None),
         ("shop_orders.grand_total", _current(spark, location, "shop_orders"), "order_id", "grand_total", 0, None),
         ("order_items.quantity", _current(spark, location, "order_items"), "order_item_id", "quantity", 1, None),
-        ("stg_products.margin_pct", m.stg_products, "product_id", "margin_pct", -1, 1),
+        ("stg_products.margin_pct", m.stg_products.withColumn("margin_pct", share), "product_id", "margin_pct", -1, 1),
     ]
     parts = [
         quality.check_between(df.select(key, col), col, lo, hi).select(

@@ -36,9 +36,12 @@ def _customers_rebuild(extracts: DataFrame) -> DataFrame:
     return h.rebuild_check_history(extracts, "customer_id", h.CUSTOMER_COLUMNS, h.CUSTOMER_TRACKED)
 
 
-def _log_applied(spark: SparkSession, log_root: str, applied: set) -> None:
-    log = spark.createDataFrame([(x,) for x in sorted(applied)], "extract_date date").coalesce(1)
-    store.write_next(log, log_root)
+APPLIED_DDL = "extract_date date, version int"
+
+
+def _log_applied(spark: SparkSession, root: str, applied: dict) -> None:
+    log = spark.createDataFrame(sorted(applied.items()), APPLIED_DDL).coalesce(1)
+    store.write_next(log, f"{root}/_applied")
 
 
 def apply_extracts(spark: SparkSession, extracts: DataFrame, root: str, history_ddl: str, apply: ApplyFn,
@@ -46,32 +49,39 @@ def apply_extracts(spark: SparkSession, extracts: DataFrame, root: str, history_
     """Apply each extract (rows sharing an ``extract_date``) to the history at ``root``, oldest first.
 
     A run's time is its extract date at 00:00. Each applied extract writes a new
-    version of the history and then records its date, so a rerun after a stop
-    skips extracts already applied and older extracts are never applied after
-    newer ones. Only the list of extract dates visits the driver.
-
-    With ``rebuild`` given and no history yet, all extracts are applied in one
-    pass (same result, one write) instead of one write per extract.
+    version of the history and then records its date and that version in the log.
+    The history is always the version that the log names last, so a run that
+    stopped between the two writes is repeated from the state before it, and
+    older extracts are never applied after newer ones. Only the list of extract
+    dates visits the driver.
+
+    With ``rebuild`` given and nothing applied yet, all extracts are applied in
+    one pass (same result, one write) instead of one write per extract.
     """
-    log_root = f"{root}/_applied"
-    applied = {r[0] for r in store.read_current(spark, log_root, "extract_date date").collect()}
-    last = max(applied) if applied else None
+    log = store.read_current(spark, f"{root}/_applied", APPLIED_DDL).collect()
+    applied = {r["extract_date"]: r["version"] for r in log}
+
+    def current() -> DataFrame:
+        version = applied[max(applied)] if applied else None
+        if version is None:  # nothing applied, or a log without versions
+            return store.read_current(spark, f"{root}/history" if applied else f"{root}/none", history_ddl)
+        return spark.read.schema(history_ddl).parquet(store.version_path(f"{root}/history", version))
+
     dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
     dates = [d for d in dates if d is not None]
-    if rebuild is not None and last is None and store.current_version(spark, f"{root}/history") is None and dates:
-        store.write_next(rebuild(extracts.where(F.col("extract_date").isNotNull())), f"{root}/history")
-        _log_applied(spark, log_root, set(dates))
-        return store.read_current(spark, f"{root}/history", history_ddl)
+    if rebuild is not None and not applied and dates:
+        version = store.write_next(rebuild(extracts.where(F.col("extract_date").isNotNull())), f"{root}/history")
+        applied = {d: version for d in dates}
+        _log_applied(spark, root, applied)
+        return current()
     for d in dates:
-        if d is None or (last is not None and d <= last):
+        if applied and d <= max(applied):
             continue
-        current = store.read_current(spark, f"{root}/history", history_ddl)
-        nxt = apply(current, extracts.where(F.col("extract_date") == F.lit(d)), dt.datetime.combine(d, dt.time()))
-        store.write_next(nxt, f"{root}/history")
-        applied.add(d)
-        last = d
-        _log_applied(spark, log_root, applied)
-    return store.read_current(spark, f"{root}/history", history_ddl)
+        nxt = apply(current(), extracts.where(F.col("extract_date") == F.lit(d)), dt.datetime.combine(d, dt.time()))
+        version = store.write_next(nxt, f"{root}/history")
+        applied[d] = version
+        _log_applied(spark, root, applied)
+    return current()
 
 
 def snapshot_products_history(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.session import fresh_work_dir
 from shoplake.sources import load
@@ -26,14 +28,12 @@ def load_currency_rates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_shop_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge delivered order rows, as quarterly landing batches in ``_ingested_at`` order, into the order table.
+    """Merge the delivered order rows into the order table at ``target``.
 
-    Batches are the calendar quarters of ``_ingested_at``; only the list of
-    quarters visits the driver. The result holds each order's latest landed version.
+    Every call is a delivery of its own, so rows delivered later always count, and since merging keeps each order's
+    latest landed version, delivering the same rows again changes nothing.
     """
     target = target or fresh_work_dir(spark, "orders_upsert")
-    orders = read_raw(spark, location, "shop_orders")
-    month = F.concat(F.year("_ingested_at").cast("string"), F.lit("-Q"), F.quarter("_ingested_at").cast("string"))
-    months = [r[0] for r in orders.select(month.alias("m")).distinct().orderBy("m").collect()]
-    batches = [(m or "unknown", orders.where(month == m if m is not None else month.isNull())) for m in months]
-    return load.upsert_batches(spark, batches, target, ["order_id"], RAW_DDL["shop_orders"])
+    delivery = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return load.upsert_batches(spark, [(delivery, read_raw(spark, location, "shop_orders"))], target, ["order_id"],
+                               RAW_DDL["shop_orders"])

@@ -55,7 +55,7 @@ def land_event_batch(batch: DataFrame, batch_id: int, output: str, quarantine: s
         events = _earliest_per_event(batch.where(F.col("session_id").isNotNull())).select(
             "event_id", "session_id", "event_ts", F.to_date("event_ts").alias("event_date"),
             F.lower("event_name").alias("event_name"), "product_id", "order_id", "_ingested_at")
-        events = events.withColumn("event_month", F.date_format("event_ts", "yyyy-MM"))
+        events = events.withColumn("event_month", F.coalesce(F.date_format("event_ts", "yyyy-MM"), F.lit("none")))
         seen = events.agg(F.collect_set("event_month").alias("months"), F.min("event_id").alias("lo"),
                           F.max("event_id").alias("hi")).first()
         if store.path_exists(spark, output) and seen["months"]:
