@@ -77,7 +77,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     weights = counts.select("bucket", weight.alias("weight"))
 
     key = F.xxhash64("doc_id", "_text").alias("key")
-    scored = rows.select(key, F.explode(_buckets(F.col("_text"))).alias("bucket"))
+    # The text is left behind before its buckets become rows.
+    scored = rows.select(key, _buckets(F.col("_text")).alias("buckets")).select("key", F.explode("buckets").alias("bucket"))
     # There are at most BUCKETS weights, whatever the size of the corpus.
     scores = scored.join(F.broadcast(weights), "bucket").groupBy("key").agg(F.avg("weight").alias("score"))
     base = rows.select("doc_id", key, text_counts(F.col("_text")).alias("c")).select("doc_id", "key", "c.*")
