@@ -19,7 +19,7 @@ from shoplake.llm.tables import join_salted, possible_matches, stored
 
 ORDER = 5
 # Characters of text that are scored together with the sequences they need.
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 16_000_000
 
 
 def _grams(text: bytes) -> np.ndarray:
