@@ -11,7 +11,14 @@ from shoplake.llm import (decontamination, language_id, license_scan, line_templ
                           perplexity, pseudonyms, quality_ratio)
 
 
+# Folder that holds the package.
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A stored table. In local mode, Python workers also learn here where this package lies."""
+    if spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
