@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ratio
+from shoplake.operators.staging import COMPLETED_STATUSES
 
 
 def fct_revenue_daily(orders: DataFrame) -> DataFrame:
@@ -90,8 +91,6 @@ def rate_validity(rates: DataFrame) -> DataFrame:
     ambiguous: its rate is NULL, so orders of that interval stay unconverted.
     The lookup holds one row per currency and month, a small table.
     """
-    from pyspark.sql import Window
-
     valid = rates.where(F.col("currency_code").isNotNull() & F.col("rate").isNotNull() & F.col("rate_date").isNotNull())
     per_day = valid.groupBy("currency_code", "rate_date").agg(
         F.min("rate").alias("lo"), F.max("rate").alias("hi"))
@@ -125,3 +124,71 @@ def revenue_daily_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
         F.count_if(F.col("rate").isNull()).alias("unconverted_orders"),
         F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(22,2)").alias("gross_revenue_usd"),
     )
+
+
+def unmatched_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Completed orders whose captured payments do not add up to the order's amount, with both amounts."""
+    paid = payments.where("is_captured").groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    both = orders.where("is_completed").join(paid, "order_id", "left")
+    captured = F.coalesce("paid", F.lit(0)).cast("decimal(22,2)")
+    return both.select("order_id", "customer_id", "order_date", "currency", "gross_amount",
+                       captured.alias("captured_amount")).where("captured_amount <> gross_amount")
+
+
+def monthly_books(orders: DataFrame, items: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Revenue, margin, payments and the amount still owed by month and order currency.
+
+    Orders count in the month they were placed, payments in the month they were paid (that of ``as_of`` without
+    ``paid_at``). Payments of unknown orders have the currency 'unknown'. Only the monthly sums are accumulated,
+    so the running total sorts a few rows per currency.
+    """
+    def month(day):
+        return F.trunc(day, "month").alias("month")
+
+    margin = items.groupBy("order_id").agg(F.sum("line_margin").alias("margin"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    sold = orders.where("is_completed").join(margin, "order_id", "left").select(
+        month(F.col("order_date")), "currency", F.lit(1).alias("orders"), F.col("gross_amount").alias("revenue"),
+        "margin", zero.alias("captured"), zero.alias("refunded"))
+    moved = payments.where("is_captured OR is_refunded").join(orders.select("order_id", "currency"), "order_id", "left")
+    paid = moved.select(
+        month(F.coalesce(F.to_date("paid_at"), F.lit(as_of))), F.coalesce("currency", F.lit("unknown")).alias("currency"),
+        F.lit(0).alias("orders"), zero.alias("revenue"), zero.alias("margin"),
+        F.when(F.col("is_captured"), F.col("amount")).alias("captured"),
+        F.when(F.col("is_refunded"), F.col("amount")).alias("refunded"))
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), zero).cast("decimal(22,2)")
+
+    books = sold.unionByName(paid).groupBy("month", "currency").agg(
+        F.sum("orders").alias("completed_orders"), total("revenue").alias("revenue"), total("margin").alias("gross_margin"),
+        total("captured").alias("captured_amount"), total("refunded").alias("refunded_amount"))
+    so_far = Window.partitionBy("currency").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owed = F.sum(F.col("revenue") - F.col("captured_amount")).over(so_far)
+    return books.withColumn("receivable_end", owed.cast("decimal(22,2)"))
+
+
+def revenue_restatement(landed_orders: DataFrame, report_hour: int = 7) -> DataFrame:
+    """Each day's completed revenue as first reported, at ``report_hour`` of the next day, and as known now.
+
+    A landed version of an order speaks for a report if it is the newest that had landed by then. Each version
+    knows when the next one landed, so one pass over the versions serves both reports.
+    """
+    w = Window.partitionBy("order_id").orderBy("_ingested_at")
+    versions = landed_orders.select(
+        "order_id", "_ingested_at", F.to_date("order_ts").alias("order_date"), "grand_total",
+        F.lower("status").isin(COMPLETED_STATUSES).alias("completed"), F.lead("_ingested_at").over(w).alias("next"))
+    # Of copies, which landed at the same time, the last one stays.
+    versions = versions.where("completed AND (next IS NULL OR next > _ingested_at)")
+    reported_at = F.col("order_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(report_hour))
+    first = (F.col("_ingested_at") <= reported_at) & (F.col("next").isNull() | (F.col("next") > reported_at))
+    rows = versions.select("order_date", "grand_total", first.alias("first"), F.col("next").isNull().alias("current"))
+
+    def revenue(flag: str):
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("grand_total"))), F.lit(0)).cast("decimal(22,2)")
+
+    days = rows.where("first OR current").groupBy("order_date").agg(
+        F.count_if("first").alias("first_orders"), revenue("first").alias("first_revenue"),
+        F.count_if("current").alias("current_orders"), revenue("current").alias("current_revenue"))
+    return days.withColumn("restated_amount",
+                           (F.col("current_revenue") - F.col("first_revenue")).cast("decimal(22,2)"))

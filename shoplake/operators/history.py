@@ -216,3 +216,11 @@ def rebuild_check_history(extracts: DataFrame, key: str, columns: Sequence[str],
     start = F.col("extract_date").cast("timestamp_ntz")
     valid_to = F.coalesce(F.lead(start).over(in_streak), F.col("_close"))
     return opened.select(*columns, start.alias("valid_from"), valid_to.alias("valid_to"))
+
+
+def without_open_version(landed: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """Keys of ``landed`` without an open version in ``history``, and when their last version closed, if any."""
+    known = history.groupBy(key).agg(F.bool_or(F.col("valid_to").isNull()).alias("_open"),
+                                     F.max("valid_to").alias("last_valid_to"))
+    ids = landed.select(key).distinct().join(known, key, "left")
+    return ids.where("NOT coalesce(_open, false)").select(F.col(key).alias("entity_id"), "last_valid_to")

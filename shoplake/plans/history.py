@@ -131,3 +131,13 @@ def scd2_interval_audit(spark: SparkSession, location: str) -> DataFrame:
     customers = h.overlapping_versions(snapshot_customers_history(spark, location), "customer_id")
     return products.select(F.lit("products").alias("history"), "*").unionByName(
         customers.select(F.lit("customers").alias("history"), "*"))
+
+
+def check_scd2_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Products and customers that are landed now but have no open version in their history."""
+    products = h.without_open_version(read_raw(spark, location, "products"),
+                                      snapshot_products_history(spark, location), "product_id")
+    customers = h.without_open_version(read_raw(spark, location, "customers"),
+                                       snapshot_customers_history(spark, location), "customer_id")
+    return products.select(F.lit("products").alias("history"), "*").unionByName(
+        customers.select(F.lit("customers").alias("history"), "*"))

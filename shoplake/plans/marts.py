@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import core, finance, reports
+from shoplake.operators import core, finance, fulfilment, reports
 from shoplake.operators.hierarchy import category_full_path as _category_full_path
 from shoplake.plans.models import ShopModels
 from shoplake.plans.params import AS_OF
+from shoplake.session import fresh_work_dir
+from shoplake.sources import store
 
 
 def _models(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> ShopModels:
@@ -244,3 +246,22 @@ def revenue_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     )
     return paired.withColumn("difference",
                              (F.col("total_revenue") - F.col("reference_revenue")).cast("decimal(22,2)"))
+
+
+def monthly_books(spark: SparkSession, location: str, root: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Month-end books; orders that do not match their payments are stored under ``root``/unmatched_orders."""
+    m = _models(spark, location, as_of)
+    root = root or fresh_work_dir(spark, "monthly_books")
+    store.write_next(finance.unmatched_orders(m.stg_orders, m.stg_payments), f"{root}/unmatched_orders")
+    return finance.monthly_books(m.stg_orders, m.stg_order_items, m.stg_payments, as_of)
+
+
+def revenue_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """How far each day's revenue has moved since its first report, through late orders and changed statuses."""
+    return finance.revenue_restatement(_models(spark, location).raw("shop_orders"))
+
+
+def fulfilment_sla_breaches(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Orders not fully delivered within ten days, including those still under way."""
+    m = _models(spark, location)
+    return fulfilment.sla_breaches(m.stg_orders, m.stg_shipments, dt.datetime.combine(as_of, dt.time()))
