@@ -13,7 +13,7 @@ from shoplake.llm.tables import stored
 from shoplake.llm.text import BLANK, hashed, let, runs_of_eight, words
 
 BUCKETS = 1 << 18
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]+"
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -43,8 +43,8 @@ def text_counts(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{BLANK}]"))
     return let(words(text), lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
-        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("bigint").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        F.length(F.concat_ws("", w)).cast("bigint").alias("word_chars"),
+        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(w).cast("bigint").alias("n_repeat_words")))
 
