@@ -50,9 +50,12 @@ def text_counts(text: Column) -> Column:
 
 
 def _buckets(text: Column) -> Column:
+    """Buckets of all words and of all pairs of neighbours."""
+
     def both(w: Column) -> Column:
-        pairs = F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-        return F.transform(F.concat(w, F.filter(pairs, lambda p: p.isNotNull())), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+        followers = F.slice(w, 2, F.size(w))
+        pairs = F.zip_with(F.slice(w, F.lit(1), F.size(followers)), followers, lambda a, b: F.xxhash64(a, b))
+        return F.transform(F.concat(w, pairs), lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
 
     return let(hashed(words(text)), both)
 
