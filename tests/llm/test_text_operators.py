@@ -100,6 +100,32 @@ def test_benchmark_items_are_found_with_other_figures(spark):
     assert decontamination.drop_contaminated(docs, items).count() == docs.count() - 3
 
 
+def test_benchmark_items_are_found_next_to_variants(spark):
+    # Made-up questions; the first repeats its own template.
+    fair = ("At the fair Tom has 3 apples and Ann has 5 apples and Bob has 7 apples. "
+            "How many apples do they hold in all when the fair ends?")
+    train = "A train leaves the old station with 40 people and after 3 stops there are 12 people left. How many left Carl alone?"
+
+    def variant(*values):
+        text = train
+        for old, new in zip(("40", "3 stops", "12", "Carl"), values):
+            text = text.replace(old, new)
+        return text
+
+    def tale(name, number, more=""):
+        """Added words shift what follows, so no shift alone holds enough of the question."""
+        return (f"on the way to the old mill {name} saw a lot{more} of sheep near {number} trees and then by the river{more} our "
+                f"{name} met some more of them under {number} clouds while{more} at the end of that day {name} had no idea{more} "
+                f"how many there had been in all")
+
+    several = f"{variant('75', '8 stops', '9', 'Dora')} {variant('60', '5 stops', '31', 'Emil')}"
+    items = spark.createDataFrame([(1, fair), (2, train), (3, tale("Carl", "4"))], "item_id bigint, text string")
+    docs = documents(spark, [(1, fair), (2, f"{train} {variant('75', '8 stops', '9', 'Dora')}"), (3, several),
+                             (4, f"{tale('Dora', '7', ' indeed')} {tale('Emil', '8', ' indeed')}"), *ODD])
+    found = decontamination.find_contamination(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 2), (4, 3)}
+
+
 @pytest.mark.parametrize("run", [
     lambda docs: quality_ratio.rate_quality(docs, docs.select("doc_id")),
     lambda docs: pseudonyms.replace_personal_values(docs, "key"),
