@@ -2,7 +2,7 @@
 
 Every line descends by its number of tokens and its leading tokens; digits count as a variable field throughout. The
 leaves hold the first and the second half of the line, so lines that differ in a field without digits still meet in
-the half that has none.
+the half that has none. Lines that are mostly numbers say nothing without them and only meet their equals.
 """
 
 from __future__ import annotations
@@ -11,26 +11,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.tables import join_salted, possible_matches, stored
-from shoplake.llm.text import hashed, let, words
+from shoplake.llm.text import BLANK, hashed, let, words
 
 LEADING = 3
 # Stands for any run of digits.
 FIELD = "<*>"
 
 
-def _leaves(line: Column, number: Column, least_tokens: int) -> Column:
-    """The line's position, token count and two leaves; NULL for a line that is too short to be a template."""
+def _leaves(line: Column, masked: Column, number: Column, least_tokens: int) -> Column:
+    """The line's position, token count and two leaves; NULL for a line that is too short to be a template.
+
+    ``masked`` is the line with fields for its numbers. If most of its tokens have no letter, both leaves hold all of the
+    original line.
+    """
 
     def place(tokens: Column) -> Column:
         n = F.size(tokens)
         half = F.floor(n / 2).cast("int")
         path = F.xxhash64(n, F.slice(tokens, 1, LEADING))
-        return F.when(n >= least_tokens, let(path, lambda p: F.struct(
-            number.cast("int").alias("line"), n.alias("tokens"),
-            F.xxhash64(p, F.slice(tokens, F.lit(1), half)).alias("front"),
-            F.xxhash64(p, F.slice(tokens, half + 1, n), F.lit(1)).alias("back"))))
+        worded = ~masked.contains(FIELD) | (2 * F.regexp_count(masked, F.lit(rf"\p{{L}}[^{BLANK}]*")) > n)
+
+        def leaves(front: Column, back: Column) -> Column:
+            return F.struct(number.cast("int").alias("line"), n.alias("tokens"), front.alias("front"), back.alias("back"))
+
+        template = let(path, lambda p: leaves(F.xxhash64(p, F.slice(tokens, F.lit(1), half)),
+                                              F.xxhash64(p, F.slice(tokens, half + 1, n), F.lit(1))))
+        exact = let(F.xxhash64(words(line)), lambda whole: leaves(whole, F.xxhash64(whole, F.lit(1))))
+        return F.when(n >= least_tokens, F.when(worded, template).otherwise(exact))
 
-    return let(hashed(words(line)), place)
+    return let(hashed(words(masked)), place)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_tokens: int = 8,
@@ -40,7 +49,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A template recurs if both halves occur in ``long_line_docs`` documents (for lines of ``long_line`` tokens or more)
     or in ``short_line_docs`` documents; or, for the former lines, if one half does so in ``field_docs`` documents.
-    The document with the smallest id keeps its line. Lines of fewer than ``least_tokens`` tokens always stay.
+    Lines that are mostly numbers recur only with equal numbers. The document with the smallest id keeps its line. Lines of fewer than ``least_tokens`` tokens always stay.
 
     A recurrence only counts when the documents differ otherwise: lines of documents that are copies as a whole are
     left to document-level deduplication. Two documents count as different when the smallest line hashes among their
@@ -55,8 +64,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("_doc"), let(
         masked, lambda m: let(hashed(m), lambda h: F.struct(
             F.slice(F.sort_array(F.array_distinct(h)), 1, 2).alias("least"),
-            F.transform(m, lambda line, i: F.struct(F.get(h, i).alias("own"), _leaves(line, i, least_tokens).alias("at"))
-                        ).alias("lines")))).alias("d"))
+            let(lines, lambda raw: F.transform(m, lambda line, i: F.struct(
+                F.get(h, i).alias("own"), _leaves(F.get(raw, i), line, i, least_tokens).alias("at")))).alias("lines")))).alias("d"))
     found = rows.select("_doc", F.col("d.least").alias("least"), F.explode("d.lines").alias("l")).where("l.at IS NOT NULL")
     found = found.select(
         "_doc", "l.at.line", "l.at.tokens", "l.at.front", "l.at.back",
@@ -66,9 +75,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = stored(found, "line-leaves")
 
     halves = found.select("_doc", "rest", F.explode(F.array("front", "back")).alias("leaf"))
-    # Repetitions within a document weigh little here: they share one "rest" and are settled by the distinct count.
-    leaves = halves.groupBy("leaf").agg(F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"),
-                                        F.min("rest").alias("low"), F.max("rest").alias("high"))
+    # However often a document repeats a line, it counts once.
+    once = halves.groupBy("leaf", "_doc").agg(F.min("rest").alias("low"), F.max("rest").alias("high"))
+    leaves = once.groupBy("leaf").agg(F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"),
+                                      F.min("low").alias("low"), F.max("high").alias("high"))
     often = stored(leaves.where("n > 1 AND first <> last AND low <> high").select("leaf", "n", "first"), "leaves")
 
     candidates = found.select("_doc", "line", "tokens", F.explode(F.array("front", "back")).alias("leaf"))

@@ -87,6 +87,18 @@ def test_recurring_lines_stay_in_one_document_only(spark):
     assert line_templates.drop_recurring_lines(docs).count() == docs.count()
 
 
+def test_tables_and_refrains_are_no_recurring_lines(spark):
+    def rows(start, width):
+        return "\n".join(" ".join(str(start * i + j * j) for j in range(width)) for i in range(1, 13))
+
+    refrain = "oh we sail and we sail on the sea"
+    docs = documents(spark, [(1, f"heights of the hills\n{rows(31, 9)}"), (2, f"depths of the lakes\n{rows(57, 9)}"),
+                             (3, f"wide table\n{rows(83, 24)}"), (4, f"another wide one\n{rows(97, 24)}"),
+                             (5, "\n".join([refrain, "some verse"] * 12)), (6, f"they sang\n{refrain}")])
+    found = line_templates.drop_recurring_lines(docs)
+    assert {r.doc_id: r.text for r in found.collect()} == {r.doc_id: r.text for r in docs.collect()}
+
+
 def test_benchmark_items_are_found_with_other_figures(spark):
     # Made-up questions.
     question = "A train leaves the old station with 40 people and after 3 stops there are 12 people left. How many left Carl alone?"
