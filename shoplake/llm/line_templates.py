@@ -42,6 +42,21 @@ def _leaves(line: Column, masked: Column, number: Column, least_tokens: int) ->
     return let(hashed(words(masked)), place)
 
 
+def _contents(met: DataFrame) -> DataFrame:
+    """(_doc, content) for the documents of ``met``, their lines that share a leaf with others; copies have equal content.
+
+    A document with a line of its own is like no other. Where every line is shared, those that the fewest documents hold
+    tell what it is about: copies stay copies when each stands among other common lines.
+    """
+    holders = met.select("leaf", "_doc").distinct().groupBy("leaf").agg(F.count("*").alias("held"))
+    lines = join_salted(met.select("_doc", "of", "own", "leaf"), holders, "leaf").groupBy("_doc", "own").agg(
+        F.max("of").alias("of"), F.max("held").alias("held"))
+    known = lines.groupBy("_doc").agg(F.max("of").alias("of"), F.collect_list(F.struct("held", "own")).alias("lines"))
+    rarest = F.transform(F.filter("lines", lambda x: x["held"] == F.array_min("lines")["held"]), lambda x: x["own"])
+    return known.select("_doc", F.when(F.size("lines") < F.col("of"), F.xxhash64("_doc", F.lit(1))).otherwise(
+        F.xxhash64(F.sort_array(rarest))).alias("content"))
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_tokens: int = 8,
                          long_line: int = 20, long_line_docs: int = 2, short_line_docs: int = 10,
                          field_docs: int = 10) -> DataFrame:
@@ -52,8 +67,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Lines that are mostly numbers recur only with equal numbers. The document with the smallest id keeps its line. Lines of fewer than ``least_tokens`` tokens always stay.
 
     A recurrence only counts when the documents differ otherwise: lines of documents that are copies as a whole are
-    left to document-level deduplication. Two documents count as different when the smallest line hashes among their
-    other lines differ.
+    left to document-level deduplication. Documents are copies if all their lines recur and the rarest of them are the same.
 
     NULL and empty texts stay as they are, as do rows without an id. Repeated rows of an id count as one document
     and are treated alike. Other columns pass through; one named dropped_lines is replaced.
@@ -62,28 +76,21 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = F.split(F.col(text_col), "\n", -1)
     masked = F.split(F.regexp_replace(F.col(text_col), r"\d+", FIELD), "\n", -1)
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("_doc"), let(
-        masked, lambda m: let(hashed(m), lambda h: F.struct(
-            F.slice(F.sort_array(F.array_distinct(h)), 1, 2).alias("least"),
-            let(lines, lambda raw: F.transform(m, lambda line, i: F.struct(
-                F.get(h, i).alias("own"), _leaves(F.get(raw, i), line, i, least_tokens).alias("at")))).alias("lines")))).alias("d"))
-    found = rows.select("_doc", F.col("d.least").alias("least"), F.explode("d.lines").alias("l")).where("l.at IS NOT NULL")
-    found = found.select(
-        "_doc", "l.at.line", "l.at.tokens", "l.at.front", "l.at.back",
-        # What else the document holds, told by its smallest line hash other than this line's.
-        F.coalesce(F.when(F.get("least", F.lit(0)) == F.col("l.own"), F.get("least", F.lit(1)))
-                   .otherwise(F.get("least", F.lit(0))), F.lit(0)).alias("rest"))
-    found = stored(found, "line-leaves")
-
-    halves = found.select("_doc", "rest", F.explode(F.array("front", "back")).alias("leaf"))
-    # However often a document repeats a line, it counts once.
-    once = halves.groupBy("leaf", "_doc").agg(F.min("rest").alias("low"), F.max("rest").alias("high"))
-    leaves = once.groupBy("leaf").agg(F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"),
-                                      F.min("low").alias("low"), F.max("high").alias("high"))
-    often = stored(leaves.where("n > 1 AND first <> last AND low <> high").select("leaf", "n", "first"), "leaves")
-
-    candidates = found.select("_doc", "line", "tokens", F.explode(F.array("front", "back")).alias("leaf"))
-    met = join_salted(possible_matches(candidates, "leaf", often, "leaf"), often, "leaf")
-    later = met.where(F.col("_doc") > F.col("first"))
+        masked, lambda m: let(lines, lambda raw: F.struct(
+            F.size(F.array_distinct(hashed(F.filter(m, lambda line: line.rlike(f"[^{BLANK}]"))))).alias("of"),
+            F.transform(m, lambda line, i: F.struct(F.xxhash64(line).alias("own"), _leaves(F.get(raw, i), line, i, least_tokens).alias(
+                "at"))).alias("lines")))).alias("d"))
+    found = rows.select("_doc", F.col("d.of").alias("of"), F.explode("d.lines").alias("l")).where("l.at IS NOT NULL")
+    found = stored(found.select("_doc", "of", "l.own", "l.at.line", "l.at.tokens", "l.at.front", "l.at.back"), "line-leaves")
+
+    halves = found.select("_doc", "of", "own", "line", "tokens", F.explode(F.array("front", "back")).alias("leaf"))
+    leaves = halves.groupBy("leaf").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))
+    shared = stored(leaves.where("first <> last").select("leaf", "first"), "leaves")
+    met = stored(join_salted(possible_matches(halves, "leaf", shared, "leaf"), shared, "leaf"), "shared-lines")
+
+    # However often a document repeats a line, it counts once; and documents with the same content count as one.
+    often = met.join(_contents(met), "_doc").groupBy("leaf").agg(F.countDistinct("content").alias("n")).where("n > 1")
+    later = join_salted(met.where(F.col("_doc") > F.col("first")), stored(often, "recurring-leaves"), "leaf")
     line = later.groupBy("_doc", "line", "tokens").agg(F.countDistinct("leaf").alias("halves"), F.min("n").alias("least"),
                                                        F.max("n").alias("most"))
     whole = (F.col("halves") == 2) & (F.col("least") >= F.when(F.col("tokens") >= long_line, long_line_docs)

@@ -99,6 +99,22 @@ def test_tables_and_refrains_are_no_recurring_lines(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {r.doc_id: r.text for r in docs.collect()}
 
 
+def test_shared_passages_are_told_from_copies(spark):
+    def passage(name):
+        return " ".join(f"{name}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+
+    # Every pair shares blank lines and two passages; only the last two are copies, each with another common line.
+    pairs = [(2 * i + k, "\n\n".join([passage(f"p{chr(97 + i)}"), passage(f"q{chr(97 + i)}"), passage(f'own{chr(97 + i)}{"mn"[k]}')]))
+             for i in range(20) for k in (0, 1)]
+    article = "\n\n".join(map(passage, ("one", "two", "three")))
+    common = [(100 + i, f"{passage(f'page{chr(97 + i)}')}\n{passage(side)}") for i, side in enumerate(["left", "right"] * 3)]
+    docs = documents(spark, [*[(1000 + i, t) for i, t in pairs], *common, (201, f"{article}\n{passage('left')}"),
+                             (202, f"{article}\n{passage('right')}")])
+    found = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [found[1000 + i].dropped_lines for i, _ in pairs] == [0, 2] * 20
+    assert found[201].text == found[202].text == article
+
+
 def test_benchmark_items_are_found_with_other_figures(spark):
     # Made-up questions.
     question = "A train leaves the old station with 40 people and after 3 stops there are 12 people left. How many left Carl alone?"
