@@ -2,7 +2,7 @@
 
 Every line descends by its number of tokens and its leading tokens; digits count as a variable field throughout. The
 leaves hold the first and the second half of the line, so lines that differ in a field without digits still meet in
-the half that has none. Lines that are mostly numbers say nothing without them and only meet their equals.
+the half that has none. Short lines and lines that are mostly numbers only meet their equals.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ FIELD = "<*>"
 
 
 def _leaves(line: Column, masked: Column, number: Column, least_tokens: int) -> Column:
-    """The line's position, token count and two leaves; NULL for a line that is too short to be a template.
+    """The line's position, token count and two leaves; NULL for a short line without letters, such as a bracket or a rule.
 
-    ``masked`` is the line with fields for its numbers. If most of its tokens have no letter, both leaves hold all of the
-    original line.
+    ``masked`` is the line with fields for its numbers. If it has fewer than ``least_tokens`` tokens, or if most of them
+    have no letter, both leaves hold all of the original line.
     """
 
     def place(tokens: Column) -> Column:
@@ -37,7 +37,7 @@ def _leaves(line: Column, masked: Column, number: Column, least_tokens: int) ->
         template = let(path, lambda p: leaves(F.xxhash64(p, F.slice(tokens, F.lit(1), half)),
                                               F.xxhash64(p, F.slice(tokens, half + 1, n), F.lit(1))))
         exact = let(F.xxhash64(words(line)), lambda whole: leaves(whole, F.xxhash64(whole, F.lit(1))))
-        return F.when(n >= least_tokens, F.when(worded, template).otherwise(exact))
+        return F.when(n < least_tokens, F.when(masked.rlike(r"\p{L}"), exact)).when(worded, template).otherwise(exact)
 
     return let(hashed(words(masked)), place)
 
@@ -59,12 +59,13 @@ def _contents(met: DataFrame) -> DataFrame:
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_tokens: int = 8,
                          long_line: int = 20, long_line_docs: int = 2, short_line_docs: int = 10,
-                         field_docs: int = 10) -> DataFrame:
+                         field_docs: int = 10, brief_line_docs: int = 20) -> DataFrame:
     """``docs`` without lines whose template recurs across documents, plus dropped_lines (their number).
 
     A template recurs if both halves occur in ``long_line_docs`` documents (for lines of ``long_line`` tokens or more)
     or in ``short_line_docs`` documents; or, for the former lines, if one half does so in ``field_docs`` documents.
-    Lines that are mostly numbers recur only with equal numbers. The document with the smallest id keeps its line. Lines of fewer than ``least_tokens`` tokens always stay.
+    Lines that are mostly numbers recur only with equal numbers. The document with the smallest id keeps its line. Lines of fewer than ``least_tokens`` tokens
+    recur if ``brief_line_docs`` documents hold them unchanged; those without letters always stay.
 
     A recurrence only counts when the documents differ otherwise: lines of documents that are copies as a whole are
     left to document-level deduplication. Documents are copies if all their lines recur and the rarest of them are the same.
@@ -94,7 +95,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     line = later.groupBy("_doc", "line", "tokens").agg(F.countDistinct("leaf").alias("halves"), F.min("n").alias("least"),
                                                        F.max("n").alias("most"))
     whole = (F.col("halves") == 2) & (F.col("least") >= F.when(F.col("tokens") >= long_line, long_line_docs)
-                                      .otherwise(short_line_docs))
+                                      .when(F.col("tokens") >= least_tokens, short_line_docs).otherwise(brief_line_docs))
     recurring = line.where(whole | ((F.col("tokens") >= long_line) & (F.col("most") >= field_docs)))
     gone = recurring.groupBy("_doc").agg(F.collect_set("line").alias("_gone"))
 

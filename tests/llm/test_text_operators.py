@@ -115,6 +115,13 @@ def test_shared_passages_are_told_from_copies(spark):
     assert found[201].text == found[202].text == article
 
 
+def test_short_lines_recur_in_many_documents(spark):
+    own = [f"tale {chr(97 + i % 5)}{chr(97 + i // 5)} is told here" for i in range(25)]
+    docs = documents(spark, [(i + 1, f"{line}\nRead more\n}}" + "\nThe end" * (i < 12)) for i, line in enumerate(own)])
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {i + 1: f"{line}\n" + "Read more\n" * (i == 0) + "}" + "\nThe end" * (i < 12) for i, line in enumerate(own)}
+
+
 def test_benchmark_items_are_found_with_other_figures(spark):
     # Made-up questions.
     question = "A train leaves the old station with 40 people and after 3 stops there are 12 people left. How many left Carl alone?"
