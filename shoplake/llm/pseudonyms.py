@@ -13,11 +13,18 @@ from shoplake.llm.text import let
 
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9])?@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"\+\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
+# With a country code: the usual groups of three and four digits, or else 8 to 15 digits in any groups.
+PHONE = (r"\+(?:\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
+         r"|\d(?:[ ./-]?\(?\d\)?){7,14})")
+COUNTRY = r"^\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Without one: an area code in brackets or groups of 3, 3 and 4 digits; or an area code that starts with 0, unless this is a card number.
+NATIONAL = r"\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4}"
+TRUNK = r"(?!\d{4}(?:[ -]\d{4}){3})0\d{1,4}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,4})"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d"
 CARD = r"\d{4}(?:[ -]?\d{4}){3}|\d{13,19}"
-VALUES = rf"(?<![\w.%+-]){EMAIL}|(?<![\w+]){PHONE}(?!\d)|(?<![\w.]){ADDRESS}(?![\w]|\.\d)|(?<![\w-]){DATE}(?![\w-])|(?<![\w-])(?:{CARD})(?![\w-])"
+VALUES = (rf"(?<![\w.%+-]){EMAIL}|(?<![\w+]){PHONE}(?!\d)|(?<![\w+.-])(?:{NATIONAL}|{TRUNK})(?!\w)"
+          rf"|(?<![\w.]){ADDRESS}(?![\w]|\.\d)|(?<![\w-]){DATE}(?![\w-])|(?<![\w-])(?:{CARD})(?![\w-])")
 # From 1901 to 2096 every 28 years have the same number of days, 21 * 487, and dates stay within theirs.
 CYCLE_DAYS, CYCLE_PARTS = 10_227, (21, 487)
 
@@ -110,8 +117,10 @@ def _address(value: Column, reverse: bool, key: str) -> Column:
 def _pseudonym(value: Column, reverse: bool, key: str) -> Column:
     return (F.when(value.contains("@"), F.concat(_characters(F.substring_index(value, "@", 1), reverse, key), F.lit("@"),
                                                  F.substring_index(value, "@", -1)))
-            .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+\d+", 0), _characters(
-                F.regexp_replace(value, r"^\+\d+", ""), reverse, key)))
+            .when(value.startswith("+"), F.concat(F.regexp_extract(value, COUNTRY, 0), _characters(
+                F.regexp_replace(value, COUNTRY, ""), reverse, key)))
+            .when(value.rlike(f"^(?:{NATIONAL})$"), _characters(value, reverse, key))
+            .when(value.rlike(f"^{TRUNK}$"), F.concat(F.lit("0"), _characters(F.substring(value, F.lit(2), F.length(value)), reverse, key)))
             .when(value.rlike(f"^{ADDRESS}$"), _address(value, reverse, key))
             .when(value.rlike(f"^{DATE}$"), _date(value, reverse, key))
             .otherwise(_card(value, reverse, key)))
@@ -120,8 +129,8 @@ def _pseudonym(value: Column, reverse: bool, key: str) -> Column:
 def replace_personal_values(docs: DataFrame, key: str, text_col: str = "text", reverse: bool = False) -> DataFrame:
     """``docs`` with a pseudonym for every personal value in its texts, plus n_replaced.
 
-    Covered are e-mail addresses (the part before the @), international phone numbers (after the country code), IPv4
-    addresses, ISO dates from 1901 to 2096, and card numbers of 13 to 19 digits with a valid check digit. Values that
+    Covered are e-mail addresses (the part before the @), phone numbers (after the country code; without one, those in
+    brackets, in groups of 3, 3 and 4 digits, or with a leading 0), IPv4 addresses, ISO dates from 1901 to 2096, and card numbers of 13 to 19 digits with a valid check digit. Values that
     fail validation are not personal and stay. ``reverse`` restores the original texts with the same ``key``.
 
     NULL texts stay NULL, and texts without such values stay as they are; both count 0. Other columns pass through;

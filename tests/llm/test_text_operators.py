@@ -71,6 +71,20 @@ def test_pseudonyms_keep_formats_and_turn_back(spark):
     assert pseudonyms.replace_personal_values(docs, "other").where("doc_id = 1").first().text != first
 
 
+def test_phone_numbers_in_usual_formats(spark):
+    # Made-up numbers.
+    phones = ["+1 741-555-3069", "+49 30 12345678", "+14155550123", "+44 20 7946 0958", "+44 (0)20 7946 0958", "(741) 555-3069",
+              "741-555-3069", "741.555.3069", "030 12345678", "020 7946 0958", "+1 (741) 555-3069", "(741) 555-3069 4 times", "030 12345678 2 times"]
+    docs = documents(spark, [(i, f"call {phone}, or write to us") for i, phone in enumerate(phones)])
+    hidden = pseudonyms.replace_personal_values(docs, "key")
+    for row in hidden.collect():
+        phone = phones[row.doc_id]
+        assert row.n_replaced == 1 and phone not in row.text
+        assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", f"call {phone}, or write to us")
+    back = pseudonyms.replace_personal_values(hidden, "key", reverse=True)
+    assert Counter((r.doc_id, r.text) for r in back.collect()) == Counter((r.doc_id, r.text) for r in docs.collect())
+
+
 def test_recurring_lines_stay_in_one_document_only(spark):
     passage = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(55))
     own = ["the first story tells of a ship", "a second tale has no ship at all", "nothing else is told in this one"]
