@@ -123,14 +123,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
           excerpt: int = 512) -> dict | None:
     """Train on at most ``per_language`` excerpts of ``excerpt`` characters for each language.
 
-    Rows are picked by a hash of their text, and excerpts start anywhere in it. Rows without text or language teach
+    Rows are picked by a hash of their text, copies count once, and excerpts start anywhere in it. Rows without text or language teach
     nothing; without any usable row there is no model (None).
     """
     order = F.xxhash64(F.col(text_col))
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     rows = rows.select(F.col(lang_col).cast("string").alias("lang"), order.alias("o"), F.substring(
         F.col(text_col), (F.pmod(order, F.greatest(F.length(text_col) - excerpt, F.lit(0)) + 1) + 1).cast("int"),
-        F.lit(excerpt)).alias("excerpt"))
+        F.lit(excerpt)).alias("excerpt")).dropDuplicates(["lang", "o"])
     # An equal part comes from each of eight classes of hashes, so that no task ranks all rows of a language.
     among = Window.partitionBy("lang", F.pmod("o", F.lit(8))).orderBy("o", "excerpt")
     picked = rows.withColumn("n", F.row_number().over(among)).where(F.col("n") <= per_language // 8)

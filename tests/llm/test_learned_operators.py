@@ -157,3 +157,11 @@ def test_empty_tables(spark):
                    perplexity.rate_by_perplexity(none, none), language_id.keep_identified(none)):
         assert result.count() == 0
     assert main_text.extract_main_text(spark.createDataFrame([], "html string")).count() == 0
+
+
+def test_copies_teach_a_language_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_id, "train_network", lambda texts, labels, n: seen.extend(texts))
+    rows = [(i, text, "en") for i, text in enumerate(sentences(40, 3, ENGLISH) + ["the same house"] * 60)]
+    language_id.train(documents(spark, rows), per_language=400)
+    assert len(seen) == len(set(seen)) == 41
