@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontamination, language_id, license_scan, line_templates, main_text, near_duplicates, packing,
-                          perplexity, pseudonyms, quality_ratio)
-
+from shoplake.llm import (decontamination, language_id, license_scan, line_templates, main_text, merkle, near_duplicates,
+                          packing, perplexity, pseudonyms, quality_ratio, token_files)
+from shoplake.session import fresh_work_dir
 
 # Folder that holds the package.
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -87,3 +87,20 @@ def pack_documents(spark: SparkSession, location: str) -> DataFrame:
     pieces = packing.pack_examples(table(spark, location, "documents"), word_vocabulary())
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def store_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """Write every document's tokens to seekable files and read them back: place, number and checksum of its ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = fresh_work_dir(spark, "llm-token-files")
+    index = token_files.write_tokens(table(spark, location, "documents"), folder, vocabulary, end_id=2)
+    read = token_files.read_tokens(token_files.with_starts(index))
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def verify_documents(docs: DataFrame, current: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and check the documents as they are now against it."""
+    found = merkle.verify(merkle.build_manifest(docs), current)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                        "verified")
