@@ -8,7 +8,10 @@ the current versions and the extract; closed versions pass through untouched.
 Two ways to decide that a version changed:
 
 - by timestamp: a strictly later ``updated_at`` closes the current version at
-  that time and opens a new one from it; other differences are ignored;
+  that time and opens a new one from it; other differences are ignored. Where
+  that time isn't later than all times in the key's history, as for a key that
+  left and returns unchanged, the run time takes its place, so versions of one
+  key never overlap;
 - by check columns: any null-safe difference in the tracked columns closes the
   current version at the run time and opens a new one.
 
@@ -90,11 +93,13 @@ def apply_timestamp_snapshot(history: DataFrame, extract: DataFrame, key: str, c
 
     ``columns`` must include ``key`` and ``updated_at``.
     """
-    source = validated_extract(extract, key, columns)
+    latest = history.groupBy(key).agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("_latest"))
+    source = validated_extract(extract, key, columns).join(latest, key, "left")
+    starts = F.when(F.col(f"s.{updated_at}") <= F.col("s._latest"), wall_clock(run_ts)).otherwise(F.col(f"s.{updated_at}"))
     changed = F.coalesce(F.col(f"h.{key}").isNotNull() & F.col(f"s.{key}").isNotNull()
                          & (F.col(f"s.{updated_at}") > F.col(f"h.{updated_at}")), F.lit(False))
     return _apply(history, source, key, columns, run_ts,
-                  opens_at=F.col(f"s.{updated_at}"), changed=changed, closes_at=F.col(f"s.{updated_at}"))
+                  opens_at=starts, changed=changed, closes_at=starts)
 
 
 def apply_check_snapshot(history: DataFrame, extract: DataFrame, key: str, columns: Sequence[str],
@@ -200,8 +205,24 @@ def rebuild_timestamp_history(extracts: DataFrame, key: str, columns: Sequence[s
     rows = rows.withColumn("_close", _close_of_streak(key, dates))
     opened = rows.withColumn("_prev_max", prev_max).where(
         F.col("_prev_max").isNull() | (F.col(updated_at) > F.col("_prev_max")))
-    valid_to = F.coalesce(F.lead(updated_at).over(in_streak), F.col("_close"))
-    return opened.select(*columns, F.col(updated_at).alias("valid_from"), valid_to.alias("valid_to"))
+    # Each start depends on all starts and ends before it; a key has at most one version per extract.
+    ends = F.when(F.lead(updated_at).over(in_streak).isNull(), F.col("_close"))
+    opened = opened.withColumn("_version", F.struct(
+        F.col(updated_at).alias("updated"), F.col("extract_date").cast("timestamp_ntz").alias("run"), ends.alias("ends")))
+    so_far = Window.partitionBy(key).orderBy("extract_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nothing = F.lit(None).cast("timestamp_ntz")
+
+    def start(before: Column, version: Column) -> Column:
+        return F.when(version["updated"] <= before["latest"], version["run"]).otherwise(version["updated"])
+
+    valid_from = F.aggregate(
+        F.collect_list("_version").over(so_far), F.struct(nothing.alias("start"), nothing.alias("latest")),
+        lambda before, version: F.struct(
+            start(before, version).alias("start"),
+            F.greatest(before["latest"], start(before, version), version["ends"]).alias("latest")))["start"]
+    opened = opened.withColumn("valid_from", valid_from)
+    valid_to = F.coalesce(F.lead("valid_from").over(in_streak), F.col("_close"))
+    return opened.select(*columns, "valid_from", valid_to.alias("valid_to"))
 
 
 def rebuild_check_history(extracts: DataFrame, key: str, columns: Sequence[str],

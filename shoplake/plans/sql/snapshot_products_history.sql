@@ -1,6 +1,7 @@
 -- Product history from all extracts at once: versions open at a presence streak's first extract or
 -- at a strictly later updated_at, and close at the next version or at the first extract lacking the product.
-WITH ex AS (SELECT DISTINCT * FROM product_snapshots),
+-- They start at updated_at, or at the extract's date if the product's history already reaches that far.
+WITH RECURSIVE ex AS (SELECT DISTINCT * FROM product_snapshots),
 dates AS (
     SELECT extract_date, lag(extract_date) OVER (ORDER BY extract_date) AS prev_date,
            lead(extract_date) OVER (ORDER BY extract_date) AS next_date
@@ -21,9 +22,22 @@ o AS (
     SELECT *, max(updated_at) OVER (PARTITION BY product_id, streak ORDER BY extract_date
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
     FROM s),
-v AS (SELECT * FROM o WHERE prev_max IS NULL OR updated_at > prev_max)
+v AS (
+    SELECT o.*, e.closed_on, row_number() OVER (PARTITION BY o.product_id ORDER BY o.extract_date) AS n,
+           lead(o.extract_date) OVER (PARTITION BY o.product_id, o.streak ORDER BY o.extract_date) IS NULL AS ends_streak
+    FROM o JOIN ends e ON e.product_id = o.product_id AND e.streak = o.streak
+    WHERE prev_max IS NULL OR updated_at > prev_max),
+f AS (
+    SELECT product_id, n, updated_at AS valid_from,
+           greatest(updated_at, CASE WHEN ends_streak THEN CAST(closed_on AS TIMESTAMP) END) AS latest
+    FROM v WHERE n = 1
+    UNION ALL
+    SELECT product_id, n, valid_from, greatest(latest, valid_from, ended)
+    FROM (SELECT v.product_id, v.n, f.latest, CASE WHEN ends_streak THEN CAST(closed_on AS TIMESTAMP) END AS ended,
+                 CASE WHEN v.updated_at <= f.latest THEN CAST(v.extract_date AS TIMESTAMP) ELSE v.updated_at END AS valid_from
+          FROM f JOIN v ON v.product_id = f.product_id AND v.n = f.n + 1))
 SELECT v.product_id, v.sku, v.product_name, v.category_id, v.unit_price, v.unit_cost, v.is_active, v.updated_at,
-       v.updated_at AS valid_from,
-       coalesce(lead(v.updated_at) OVER (PARTITION BY v.product_id, v.streak ORDER BY v.extract_date),
-                CAST(e.closed_on AS TIMESTAMP)) AS valid_to
-FROM v JOIN ends e ON e.product_id = v.product_id AND e.streak = v.streak
+       f.valid_from,
+       coalesce(lead(f.valid_from) OVER (PARTITION BY v.product_id, v.streak ORDER BY v.extract_date),
+                CAST(v.closed_on AS TIMESTAMP)) AS valid_to
+FROM v JOIN f ON f.product_id = v.product_id AND f.n = v.n

@@ -30,12 +30,13 @@ def brute_force(extracts, key, cols, mode, tracked=()):
                 v["valid_to"] = run
         for k, r in rows.items():
             cur = current.get(k)
+            known = [t for v in versions if v[key] == k for t in (v["valid_from"], v["valid_to"]) if t]
+            start = r["updated_at"] if mode == "timestamp" and all(r["updated_at"] > t for t in known) else run
             if cur is None:
-                start = r["updated_at"] if mode == "timestamp" else run
                 versions.append({**{c: r[c] for c in cols}, "valid_from": start, "valid_to": None})
             elif mode == "timestamp" and r["updated_at"] > cur["updated_at"]:
-                cur["valid_to"] = r["updated_at"]
-                versions.append({**{c: r[c] for c in cols}, "valid_from": r["updated_at"], "valid_to": None})
+                cur["valid_to"] = start
+                versions.append({**{c: r[c] for c in cols}, "valid_from": start, "valid_to": None})
             elif mode == "check" and any(r[c] != cur[c] for c in tracked):
                 cur["valid_to"] = run
                 versions.append({**{c: r[c] for c in cols}, "valid_from": run, "valid_to": None})
@@ -201,3 +202,20 @@ def test_city_becoming_null_opens_a_version(spark):
         got = sorted(((r.valid_from, r.city, r.valid_to, r.signup_ts) for r in hist.collect()), key=lambda t: t[0])
         assert got == [(D(2025, 6, 1), "Ostreva", D(2025, 6, 2), D(2024, 1, 1)),
                        (D(2025, 6, 2), None, None, D(2024, 2, 2))]
+
+
+def test_returning_products_never_overlap_themselves(spark):
+    import random
+
+    pick, extracts = random.Random(5), {}
+    for day in range(1, 9):
+        present = [k for k in range(60) if pick.random() < 0.6]
+        extracts[dt.date(2025, 1, day)] = [product(k, D(2025, 1, 1) + dt.timedelta(hours=12 * pick.randint(0, 2 * day - 2)))
+                                           for k in present]
+    frame = as_frame(spark, extracts, "product_snapshots")
+    expected = brute_force(extracts, "product_id", h.PRODUCT_COLUMNS, "timestamp")
+    rebuilt = h.rebuild_timestamp_history(frame, "product_id", h.PRODUCT_COLUMNS)
+    assert collect_history(rebuilt, h.PRODUCT_COLUMNS) == expected
+    applied = apply_extracts(spark, frame, fresh_work_dir(spark, "test_returning"), h.PRODUCT_HISTORY_DDL, _apply_products)
+    assert collect_history(applied, h.PRODUCT_COLUMNS) == expected
+    assert rebuilt.groupBy("product_id", "valid_from").count().where("count > 1").isEmpty()
