@@ -2,12 +2,12 @@
 
 import pytest
 
-from shoplake.plans import checks, history, loads, marts
+from shoplake.plans import checks, history, loads, marts, order_facts
 from shoplake.plans.reference import available, reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-JOB_MODULES = [marts, checks, history, loads]
+JOB_MODULES = [marts, checks, history, loads, order_facts]
 
 
 def job(name):
