@@ -19,3 +19,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "_ingest
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def newest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_at") -> DataFrame:
+    """Every different row that shares its key's greatest ``order_col``.
+
+    Exact copies count once, so a key keeps several rows only where its newest rows contradict each other.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank").distinct()

@@ -326,6 +326,18 @@ def evaluate_checks(models: Mapping[str, DataFrame], custom: Mapping[str, DataFr
     return sorted(rows, key=lambda r: (order.get(r[0], len(order)), r[0]))
 
 
+def failing_rows(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the check's model that break it; for ``unique``, every row whose value repeats."""
+    df, c = models[check.model], F.col(check.column)
+    if check.kind == "relationships":
+        return check_relationships(df, check.column, models[check.to], check.field)
+    if check.kind == "accepted_values":
+        return df.where(c.isNotNull() & ~c.isin(list(check.values)))
+    if check.kind == "unique":
+        return df.join(check_unique(df, check.column).select(check.column), check.column, "left_semi")
+    return df.where(_row_rule(check))
+
+
 def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], custom: Mapping[str, DataFrame] | None = None,
                checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Evaluate ``checks`` over ``models`` and return one report row per check.

@@ -198,5 +198,5 @@ def run_data_contracts(spark: SparkSession, location: str, as_of: dt.date = AS_O
     from shoplake.plans.refresh import build_and_audit
     from shoplake.session import fresh_work_dir
 
-    rows = build_and_audit(spark, location, fresh_work_dir(spark, "contracts"), as_of, run_ts)
+    rows = build_and_audit(spark, location, fresh_work_dir(spark, "contracts"), as_of, run_ts, keep_failures=False)
     return spark.createDataFrame(rows, quality.REPORT_SCHEMA)

@@ -44,6 +44,12 @@ def _log_applied(spark: SparkSession, root: str, applied: dict) -> None:
     store.write_next(log, f"{root}/_applied")
 
 
+def stored_history(spark: SparkSession, root: str) -> str | None:
+    """Folder of the current history version at ``root``, if an extract was applied."""
+    log = store.read_current(spark, f"{root}/_applied", APPLIED_DDL).orderBy(F.desc("extract_date")).first()
+    return store.version_path(f"{root}/history", log.version) if log else None
+
+
 def apply_extracts(spark: SparkSession, extracts: DataFrame, root: str, history_ddl: str, apply: ApplyFn,
                    rebuild: RebuildFn | None = None) -> DataFrame:
     """Apply each extract (rows sharing an ``extract_date``) to the history at ``root``, oldest first.

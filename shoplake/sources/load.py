@@ -142,23 +142,27 @@ def store_failures(violations: DataFrame, path: str) -> int:
     return violations.sparkSession.read.parquet(path).count()
 
 
-def write_mart(df: DataFrame, path: str, description: str = "",
-               column_descriptions: Mapping[str, str] | None = None) -> int:
-    """Write a mart as the next version at ``path``, with its descriptions kept in the schema metadata.
+def with_descriptions(df: DataFrame, description: str = "", columns: Mapping[str, str] | None = None) -> DataFrame:
+    """``df`` with descriptions in its schema metadata, where any reader of its files sees them.
 
     Column descriptions become each column's ``comment``; the table's goes on
-    every column as ``table_comment``, so any reader of the files sees them.
+    every column as ``table_comment``.
     """
-    out = df
     for name in df.columns:
         meta = {}
-        if column_descriptions and name in column_descriptions:
-            meta["comment"] = column_descriptions[name]
+        if columns and name in columns:
+            meta["comment"] = columns[name]
         if description:
             meta["table_comment"] = description
         if meta:
-            out = out.withMetadata(name, meta)
-    return store.write_next(out, path)
+            df = df.withMetadata(name, meta)
+    return df
+
+
+def write_mart(df: DataFrame, path: str, description: str = "",
+               column_descriptions: Mapping[str, str] | None = None) -> int:
+    """Write a mart with its descriptions as the next version at ``path``."""
+    return store.write_next(with_descriptions(df, description, column_descriptions), path)
 
 
 def load_currency_rates(rates: DataFrame) -> DataFrame:
