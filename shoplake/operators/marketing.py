@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ratio
@@ -109,7 +109,7 @@ def fct_funnel_daily(funnel: DataFrame) -> DataFrame:
 
 
 def order_touch(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per order named by a purchase event: the campaign of the session of its earliest such event.
+    """Per order named by a purchase event: the session of its earliest such event and that session's campaign.
 
     Earliest is by ``(event_ts, event_id)``. The pick is a ``min`` over a struct,
     an aggregate that combines map-side, so an order named by many events costs
@@ -119,8 +119,8 @@ def order_touch(events: DataFrame, sessions: DataFrame) -> DataFrame:
     touched = purchases.select("order_id", "session_id", "event_ts", "event_id").join(
         sessions.select("session_id", "utm_source", "utm_medium", "utm_campaign"), "session_id", "inner")
     first = touched.groupBy("order_id").agg(
-        F.min(F.struct("event_ts", "event_id", "utm_source", "utm_medium", "utm_campaign")).alias("t"))
-    return first.select("order_id", "t.utm_source", "t.utm_medium", "t.utm_campaign")
+        F.min(F.struct("event_ts", "event_id", "session_id", "utm_source", "utm_medium", "utm_campaign")).alias("t"))
+    return first.select("order_id", "t.session_id", "t.utm_source", "t.utm_medium", "t.utm_campaign")
 
 
 def fct_channel_attribution(events: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -144,3 +144,54 @@ def fct_channel_attribution(events: DataFrame, sessions: DataFrame, orders: Data
         F.sum("gross_revenue").cast("decimal(22,2)").alias("attributed_revenue"),
         F.sum("gross_margin").cast("decimal(22,2)").alias("attributed_margin"),
     )
+
+
+CAMPAIGN = ["utm_source", "utm_medium", "utm_campaign"]
+
+
+def sessions_before(orders: DataFrame, sessions: DataFrame, days: int, part_rows: int = 20_000) -> DataFrame:
+    """Each order with every session of its customer that started in the ``days`` up to and with the order's time.
+
+    Both sides are cut into periods of that length, so an order meets the sessions of two periods and not of all time.
+    Where one customer has very many sessions in a period, they are dealt out in parts of about ``part_rows``, and the
+    customer's orders of that period go to each part.
+    """
+    period = F.floor(F.unix_seconds(F.col("_at").cast("timestamp")) / (days * 86_400))
+    sessions = sessions.where("customer_id IS NOT NULL").withColumn("_at", F.col("started_at")).withColumn("_period", period)
+    parts = sessions.groupBy("customer_id", "_period").count().where(F.col("count") > part_rows).select(
+        "customer_id", "_period", F.ceil(F.col("count") / part_rows).alias("_parts"))
+    sessions = sessions.join(parts, ["customer_id", "_period"], "left").withColumn(
+        "_part", F.pmod(F.xxhash64("session_id"), F.coalesce("_parts", F.lit(1)))).drop("_at", "_parts")
+    orders = orders.withColumn("_at", F.col("order_ts")).withColumn("_period", period).drop("_at")
+    orders = orders.withColumn("_period", F.explode(F.array(F.col("_period") - 1, F.col("_period"))))
+    orders = orders.join(parts, ["customer_id", "_period"], "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
+    in_time = F.col("started_at").between(F.col("order_ts") - F.make_dt_interval(F.lit(days)), F.col("order_ts"))
+    return orders.join(sessions, ["customer_id", "_period", "_part"]).where(in_time).drop("_period", "_part")
+
+
+def journey_attribution(events: DataFrame, sessions: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Completed orders shared equally among all sessions that led to them, by day and campaign.
+
+    These are the customer's sessions of the last ``days`` before the order and the session that bought it, whoever's
+    it is. Orders without any are 'unattributed' in all three campaign columns. A missing margin counts as 0.
+    """
+    done = orders.where("is_completed").select("order_id", "customer_id", "order_ts", "order_date", "gross_revenue",
+                                               F.coalesce("gross_margin", F.lit(0)).alias("gross_margin"))
+    bought = order_touch(events, sessions).withColumnRenamed("session_id", "_bought_in")
+    facts = ["order_id", "order_date", "gross_revenue", "gross_margin"]
+    seen = sessions_before(done.join(bought.select("order_id", "_bought_in"), "order_id", "left"),
+                           sessions.select("session_id", "customer_id", "started_at", *CAMPAIGN), days)
+    touches = seen.where("NOT session_id <=> _bought_in").select(*facts, *CAMPAIGN, F.lit(1).alias("_touch"))
+    # One row of its own per order: the session that bought it, or none.
+    direct = done.join(bought, "order_id", "left").select(
+        *facts, *CAMPAIGN, F.col("_bought_in").isNotNull().cast("int").alias("_touch"))
+    una = F.lit("unattributed")
+    by_order = touches.unionByName(direct).groupBy(*facts, *CAMPAIGN).agg(F.sum("_touch").alias("_touches"))
+    by_order = by_order.withColumn("_all", F.sum("_touches").over(Window.partitionBy("order_id")))
+    by_order = by_order.where("_touches > 0 OR _all = 0")
+    share = F.when(F.col("_all") > 0, F.col("_touches") / F.col("_all")).otherwise(1.0)
+    return by_order.groupBy("order_date", *[F.coalesce(c, una).alias(c) for c in CAMPAIGN]).agg(
+        F.count_distinct("order_id").alias("orders_count"),
+        F.sum(F.col("gross_revenue").cast("double") * share).alias("attributed_revenue"),
+        F.sum(F.col("gross_margin").cast("double") * share).alias("attributed_margin"))

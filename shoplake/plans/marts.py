@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import core, finance, fulfilment, reports
+from shoplake.operators import churn, core, finance, fulfilment, marketing, reports
 from shoplake.operators.hierarchy import category_full_path as _category_full_path
 from shoplake.plans.models import ShopModels
-from shoplake.plans.params import AS_OF
+from shoplake.plans.params import AS_OF, CHURN_CUTOFF
 from shoplake.session import fresh_work_dir
 from shoplake.sources import store
 
@@ -143,6 +143,15 @@ def fct_channel_attribution(spark: SparkSession, location: str) -> DataFrame:
     return _models(spark, location).fct_channel_attribution
 
 
+def journey_attribution(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return marketing.journey_attribution(m.stg_web_events, m.stg_web_sessions, m.fct_orders)
+
+
+def churn_risk_scores(spark: SparkSession, location: str, cutoff: dt.datetime = CHURN_CUTOFF) -> DataFrame:
+    return churn.churn_risk(_models(spark, location).stg_orders, cutoff)
+
+
 # reports
 def top_products_30d(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     m = _models(spark, location, as_of)

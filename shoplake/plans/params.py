@@ -13,3 +13,5 @@ FUTURE_ORDERS_RUN_TS = dt.datetime(2025, 7, 2)
 FRESHNESS_RUN_TS = dt.datetime(2025, 7, 3)
 # Instant of the point-in-time catalog lookup.
 PRICE_AS_OF_TS = dt.datetime(2025, 6, 28, 12)
+# Customers are scored by their orders before this time; 90 days of orders after it show who left.
+CHURN_CUTOFF = dt.datetime(2025, 4, 2)
