@@ -62,9 +62,13 @@ def _buckets(text: Column) -> Column:
 
 def rate_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  least_score: float = -0.08, smoothing: float = 5.0, least_words: int = 20,
-                 most_repeated: int = 30) -> DataFrame:
+                 most_repeated: int = 30, most_trusted: int = 100_000) -> DataFrame:
     """Rate every document; ``trusted`` lists ids of documents that show what is wanted.
 
+    The trusted side is fitted on about ``most_trusted`` of these, chosen by a hash of their ids, or on all if there are
+    fewer. This bounds the list that every task gets, so texts are counted where they are read. The corpus side counts
+    all documents, and all are rated.
+
     Returns one row per input row: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
     (too few words, or more than ``most_repeated`` % of them repeated), kept (passed, and score is at least
     ``least_score``) and score. NULL and empty texts count 0 words and fail; their score is NULL. Without trusted
@@ -72,8 +76,10 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     so. Repeated rows are rated alike. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
-    wanted = trusted.select(F.col(id_col).alias("doc_id"), F.lit(1).alias("wanted")).distinct()
-    grams = rows.join(wanted, "doc_id", "left").select("wanted", F.explode(_buckets(F.col("_text"))).alias("bucket"))
+    wanted = trusted.select(F.col(id_col).alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    chosen = (most_trusted << 20) // max(wanted.count(), most_trusted)
+    wanted = wanted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chosen).withColumn("wanted", F.lit(1))
+    grams = rows.join(F.broadcast(wanted), "doc_id", "left").select("wanted", F.explode(_buckets(F.col("_text"))).alias("bucket"))
     counts = stored(grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("wanted").alias("good")), "bucket-counts")
     share = counts.agg((F.sum("good") / F.sum("n")).alias("share")).first()["share"] or 0.0
     weight = F.log((F.col("good") + smoothing) / (F.col("n") * F.lit(float(share)) + smoothing))
