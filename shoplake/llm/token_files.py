@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.tables import stored
 
 FRAME_BYTES = 1 << 17
-CACHED_PIECES = 400_000
+CACHED_PIECES = 500_000
 SKIPPABLE, SEEK_TABLE, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 INDEX = "doc_id bigint, path string, file bigint, place bigint, n_tokens bigint"
@@ -56,38 +56,50 @@ class PieceTokens:
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _learn(self, new: set[str]) -> None:
         """Find the ids of pieces: those not seen lately in one call, where tokens' lengths tell where a piece ends."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces, self.older = {}, self.pieces
-        self.pieces.update((piece, self.older[piece]) for piece in new if piece in self.older)
-        new = list(new.difference(self.pieces))
-        ids = self._encode(" " + " ".join(new)) if new else b""
+        pieces, older = self.pieces, self.older
+        ended, unknown = [], set()
+        for piece in new:
+            # Letters and the punctuation behind them never share a token.
+            word = piece.rstrip(".,;:!?")
+            if word != piece and word.isalpha():
+                ended.append((piece, word))
+                piece = word
+            if piece not in pieces:
+                if piece in older:
+                    pieces[piece] = older[piece]
+                else:
+                    unknown.add(piece)
+        unknown = list(unknown)
+        ids = self._encode(" " + " ".join(unknown)) if unknown else b""
         reached = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
-        ends = np.cumsum([len(piece.encode()) + 1 for piece in new])
+        ends = np.cumsum([len(piece.encode()) + 1 for piece in unknown])
         cuts = ((np.searchsorted(reached, ends) + 1) * 4).tolist()
-        self.pieces.update((piece, ids[a:b]) for piece, a, b in zip(new, [0, *cuts], cuts))
+        pieces.update((piece, ids[a:b]) for piece, a, b in zip(unknown, [0, *cuts], cuts))
+        for piece, word in ended:
+            mark = piece[len(word):]
+            if mark not in self.marks:
+                self.marks[mark] = self._encode(mark)
+            pieces[piece] = pieces[word] + self.marks[mark]
 
     def __call__(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
-        start = self._encode(first) if first else b""
-        try:
-            return start + b"".join(map(self.pieces.__getitem__, rest))
-        except KeyError:
-            pass
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces, self.older, self.marks = {}, self.pieces, {}
         new = set(rest).difference(self.pieces)
         # Blanks next to other white space may belong to longer runs, which only the whole text shows.
         if any(not piece or piece[0].isspace() or piece[-1].isspace() for piece in new):
             return self._encode(text)
-        self._learn(new)
-        if not self.pieces.keys() >= set(rest):  # older pieces were set aside
-            self._learn(set(rest).difference(self.pieces))
-        return start + b"".join(map(self.pieces.__getitem__, rest))
+        if new:
+            self._learn(new)
+        return (self._encode(first) if first else b"") + b"".join(map(self.pieces.__getitem__, rest))
 
 
 @cache
