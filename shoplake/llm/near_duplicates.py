@@ -6,8 +6,10 @@ indexing each chunk four times, each time without one of its values, brings ever
 Jaccard similarity of 0.75 differ in 16 values on average; the chance that such a pair shares no index key is below
 one in a hundred million.
 
-Pairs are never listed. Signatures that meet under a key are linked into trees, the trees' groups are fetched with
-their texts, and within a group the full shingle sets decide which texts belong together.
+Pairs are never listed. Every signature is first compared with one other only, the first text of the keys that it shares.
+That settles most of a large family at once; afterwards only keys that still bring separate groups together are compared
+in full, and only links between such groups are kept. The groups are fetched with their texts, and within a group the
+full shingle sets decide which texts belong together.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
 from shoplake.llm.hashing import mix, pieces, shingle_hashes, word_hashes
-from shoplake.llm.tables import join_salted, possible_matches, stored
+from shoplake.llm.tables import join_lookup, join_salted, stored
 
 VALUES, CHUNK = 64, 4
 MOST_DIFFERENCES = 2 * (VALUES // CHUNK) - 1
@@ -107,21 +109,32 @@ def _chain(members: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(members[:-1].tolist(), members[1:].tolist()))
 
 
+def _signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint16).reshape(len(column), VALUES)
+
+
+def _near_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Those rows (node, first) whose two signatures lie within the allowed distance."""
+    for frame in frames:
+        if len(frame):
+            near = (_signatures(frame["signature"]) != _signatures(frame["first_signature"])).sum(axis=1) <= MOST_DIFFERENCES
+            yield frame.loc[near, ["node", "first"]].rename(columns={"node": "a", "first": "b"})
+
+
 def _near_signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links that connect the signatures of each key that lie within the allowed distance."""
+    """Links between the known groups of each key that hold signatures within the allowed distance."""
     found: list[tuple[int, int]] = []
     for run in _runs(frames, ["key", "low", "high"]):
-        nodes = run["node"].to_numpy()
-        values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(nodes), VALUES)
-        waiting = np.arange(len(nodes))
+        groups, values = run["group"].to_numpy(), _signatures(run["signature"])
+        waiting = np.arange(len(groups))
         while len(waiting) > 1:
-            group, frontier, waiting = [waiting[0]], [waiting[0]], waiting[1:]
+            reached_all, frontier, waiting = [waiting[0]], [waiting[0]], waiting[1:]
             while frontier and len(waiting):
                 near = (values[waiting] != values[frontier.pop()]).sum(axis=1) <= MOST_DIFFERENCES
                 reached, waiting = waiting[near], waiting[~near]
-                group.extend(reached)
+                reached_all.extend(reached)
                 frontier.extend(reached)
-            found.extend(_chain(nodes[group]))
+            found.extend(_chain(np.unique(groups[reached_all])))
         if len(found) > 50_000:
             yield pd.DataFrame(found, columns=["a", "b"])
             found = []
@@ -227,22 +240,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles")), "texts")
 
-    keys = texts.select("node", "signature").mapInArrow(_index_keys, "key bigint, node bigint")
+    # Texts with the same signature need one place in the index; the others are linked to it.
+    alike = texts.groupBy("signature").agg(F.min("node").alias("leader"))
+    leaders = stored(alike.select(F.col("leader").alias("node"), "signature"), "leaders")
+    same = join_salted(texts.select("node", "signature"), alike, "signature").where("node <> leader").select(
+        F.col("node").alias("a"), F.col("leader").alias("b"))
+
+    keys = leaders.mapInArrow(_index_keys, "key bigint, node bigint")
     # Keys that hold the same texts need one look only; the sum of hashes tells sets of texts apart.
-    met = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"))
-    chosen = met.where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key")).select("key", "n")
-    chosen = stored(chosen, "index-keys")
-    members = join_salted(possible_matches(keys, "key", chosen, "key"), chosen, "key")
-    members = join_salted(members, texts.select("node", "signature"), "node")
-    members = _in_blocks(members, F.col("n"), KEY_BLOCKS).select("key", "low", "high", "node", "signature")
+    met = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first"),
+                                  F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"))
+    chosen = met.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("key", "first")).alias("k")).select("k.*", "n")
+    members = stored(join_lookup(keys, stored(chosen, "index-keys"), "key"), "key-members")
+
+    first = members.groupBy("node").agg(F.min("first").alias("first")).where("node <> first").join(leaders, "node")
+    first = join_salted(first, leaders.select(F.col("node").alias("first"), F.col("signature").alias("first_signature")), "first")
+    first = stored(first.mapInPandas(_near_first, "a bigint, b bigint"), "first-links")
+    known = connected_components(first)
+    members = members.join(known, "node", "left").select("key", "n", "node", F.coalesce("component", "node").alias("group"))
+    apart = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
+    members = join_salted(join_salted(members, apart, "key"), leaders, "node")
+    members = _in_blocks(members, F.col("n"), KEY_BLOCKS).select("key", "low", "high", "group", "signature")
     near = (members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInPandas(_near_signatures, "a bigint, b bigint"))
 
-    groups = connected_components(near)
+    groups = connected_components(same.unionByName(first).unionByName(near))
     weights = groups.join(texts.select("node", "n_shingles"), "node")
     total = weights.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     groups = stored(join_salted(groups, total, "component"), "groups")
-    members = possible_matches(rows.withColumnRenamed("doc_id", "node"), "node", groups, "node").join(groups, "node")
+    members = join_lookup(rows.withColumnRenamed("doc_id", "node"), groups, "node")
     members = _in_blocks(members, F.col("total"), GROUP_BLOCKS)
     links = (members.select("component", "low", "high", "node", "text").repartition("component", "low", "high")
              .sortWithinPartitions("component", "low", "high")

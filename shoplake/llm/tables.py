@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import is_small
 from shoplake.session import fresh_work_dir
 
 # Most distinct slots a filter table may hold; this bounds its broadcast whatever the input's size.
@@ -31,6 +32,14 @@ def join_salted(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``big.join(lookup, key, how)``, which leaves ``big`` where it is while ``lookup`` is small enough to send around.
+
+    ``lookup`` is counted for that, so it should be stored, and must hold few rows per key and a few numbers per row.
+    """
+    return big.join(F.broadcast(lookup), key, how) if is_small(lookup) else join_salted(big, lookup, key, how)
+
+
 def _slot(column) -> F.Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS)).cast("int")
 
