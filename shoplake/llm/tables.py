@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(df: DataFrame, name: str, key: str, buckets: int) -> Iterator[DataFrame]:
+    """Store ``df`` in buckets of ``key``, so that grouping by it moves no rows.
+
+    The catalog knows the table inside of the ``with`` block only; its files stay in the shared work folder.
+    """
+    spark, table = df.sparkSession, f"llm_{name}_{uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    df.write.format("parquet").option("compression", "zstd").option("path", fresh_work_dir(spark, f"llm-{name}")).bucketBy(
+        min(max(buckets, 1), most), key).saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # an external table: this forgets the name and leaves the files
+
+
 def join_salted(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salts: int = 8) -> DataFrame:
     """``big.join(lookup, key, how)`` with each key's rows of ``big`` dealt over ``salts`` partitions.
 

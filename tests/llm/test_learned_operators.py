@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,12 +122,26 @@ def test_perplexity_tells_noise_from_trusted_prose(spark):
     kept = {x.doc_id for x in found if x.kept}
     assert len(found) == len(rows) and not kept & set(range(80, 90)) and len(kept & set(range(80))) > 60
     assert all(x.perplexity is None and not x.kept for x in found if x.doc_id in (907, 908))
-    model = perplexity.train(docs.where("doc_id < 40"))
+    grams = [int(g) for r in docs.where("doc_id < 40").collect() for g in perplexity._grams(r.text.encode())]
+    model = perplexity.train(spark.createDataFrame(list(Counter(grams).items()), "gram bigint, n bigint"))
     start = int(perplexity._grams(b"then")[-1]) >> 8 << 8
     every = spark.range(start, start + 256).selectExpr("id AS gram")
     assert abs(sum(np.exp(x.log_p) for x in perplexity._probabilities(every, model).collect()) - 1) < 1e-6
 
 
+def test_perplexity_is_the_same_in_small_blocks(spark):
+    texts = sentences(60, 8, ENGLISH + GERMAN) + ["a long text " * 90_000]
+    docs = documents(spark, [(2**60 + i, t, "en") for i, t in enumerate(texts)] + ODD).repartition(3)
+    trusted = docs.where("doc_id % 2 = 0").select("doc_id")
+
+    def rated(**options):
+        return sorted((str(r.doc_id), str(r.language), round(r.perplexity or 0, 3), r.kept)
+                      for r in perplexity.rate_by_perplexity(docs, trusted, **options).collect())
+
+    whole = rated()
+    assert rated(block_bytes=1 << 18) == whole and str(2**60 + 1) in {r[0] for r in whole}
+
+
 def test_licence_statements(spark):
     lines = sentences(60, 4, ENGLISH)
     rows = [(i, t, "en") for i, t in enumerate(lines)] + ODD
