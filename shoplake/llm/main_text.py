@@ -10,7 +10,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|head)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+    # A quote only opens a value right after an equals sign.
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -33,25 +36,41 @@ CLOSE_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fi
 PATH, WORDS, MEASURES = 96, 16, 10
 FEATURES = PATH + WORDS + MEASURES
 HIDDEN = 16
+# Most blocks, padding included, that are read at once; a longer page is read alone.
+GROUP_BLOCKS = 1 << 14
 
 
 def _slot(word: str, slots: int) -> int:
     return zlib.crc32(word.encode()) % slots
 
 
-class Block:
-    """One run of text between block-level tags."""
+class Place(NamedTuple):
+    """The block-level tags and class names around a text. However deep it lies, a place has the same size."""
 
-    __slots__ = ("path", "text", "linked")
+    slots: int = 0  # one bit for each slot that a name falls into
+    last: str = ""
+    path: int = 0  # equal for equal paths
 
-    def __init__(self, path: list[str], text: str, linked: int):
-        self.path, self.text, self.linked = path, text, linked
+    def inside(self, names: list[str]) -> Place:
+        slots, path = self.slots, self.path
+        for name in names:
+            slots, path = slots | 1 << _slot(name, PATH), hash((path, name))
+        return Place(slots, names[-1], path)
+
+
+class Block(NamedTuple):
+    """One run of text between block-level tags; ``linked`` counts its characters inside of links."""
+
+    place: Place
+    text: str
+    linked: int
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with white space reduced to single spaces."""
     found: list[Block] = []
-    open_tags: list[tuple[str, list[str]]] = []
+    open_tags: list[tuple[str, Place]] = []
+    how_many: Counter[str] = Counter()  # open tags by name
     parts: list[str] = []
     linked = 0
 
@@ -59,12 +78,14 @@ def blocks(page: str) -> list[Block]:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block([name for tag, names in open_tags if tag not in INLINE for name in (tag, *names)], text, linked))
+            found.append(Block(open_tags[-1][1] if open_tags else Place(), text, linked))
         parts, linked = [], 0
 
     def close(index: int) -> None:
-        if any(tag not in INLINE for tag, _ in open_tags[index:]):
+        closed = [tag for tag, _ in open_tags[index:]]
+        if not INLINE.issuperset(closed):
             flush()
+        how_many.subtract(closed)
         del open_tags[index:]
 
     at = 0
@@ -72,7 +93,7 @@ def blocks(page: str) -> list[Block]:
         if match.start() > at:
             text = html.unescape(page[at:match.start()])
             parts.append(text)
-            if any(tag == "a" for tag, _ in open_tags):
+            if how_many["a"]:
                 linked += len(text)
         at = match.end()
         if not match[3]:
@@ -81,7 +102,7 @@ def blocks(page: str) -> list[Block]:
             continue
         tag = match[3].lower()
         if match[2]:
-            for index in range(len(open_tags) - 1, -1, -1):
+            for index in range(len(open_tags) - 1, -1, -1) if how_many[tag] else ():
                 if open_tags[index][0] == tag:
                     close(index)
                     break
@@ -93,7 +114,7 @@ def blocks(page: str) -> list[Block]:
                 flush()
             continue
         ended = {"p"} if tag in CLOSE_PARAGRAPH else ENDS.get(tag, set())
-        for index in range(len(open_tags) - 1, -1, -1):
+        for index in range(len(open_tags) - 1, -1, -1) if any(how_many[name] for name in ended) else ():
             if open_tags[index][0] in ended:
                 close(index)
                 break
@@ -101,8 +122,12 @@ def blocks(page: str) -> list[Block]:
                 break
         if tag not in INLINE:
             flush()
-        names = [n for groups in NAMES.findall(match[4]) for g in groups for n in re.findall(r"[a-z]+", g.lower())] if match[4] else []
-        open_tags.append((tag, names))
+        place = open_tags[-1][1] if open_tags else Place()
+        if tag not in INLINE:
+            names = [n for groups in NAMES.findall(match[4]) for g in groups for n in re.findall(r"[a-z]+", g.lower())]
+            place = place.inside([tag, *names])
+        open_tags.append((tag, place))
+        how_many[tag] += 1
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     flush()
@@ -113,16 +138,15 @@ def _features(page: list[Block]) -> np.ndarray:
     out = np.zeros((len(page), FEATURES), np.float32)
     for i, block in enumerate(page):
         row = out[i]
-        for name in block.path:
-            row[_slot(name, PATH)] = 1
+        row[:PATH] = np.unpackbits(np.frombuffer(block.place.slots.to_bytes(PATH // 8, "little"), np.uint8), bitorder="little")
         words = block.text.split()
         for word in words:
             row[PATH + _slot(word.lower(), WORDS)] += 1 / len(words)
         size = len(block.text)
         row[PATH + WORDS:] = (np.log1p(len(words)) / 5, min(block.linked / size, 1), sum(c in ".,;:!?" for c in block.text) / size * 10,
-                              block.path[-1:] == ["li"], block.path[-1:] in (["h1"], ["h2"], ["h3"]), i / len(page),
-                              i == 0, i == len(page) - 1, i > 0 and page[i - 1].path == block.path,
-                              i < len(page) - 1 and page[i + 1].path == block.path)
+                              block.place.last == "li", block.place.last in ("h1", "h2", "h3"), i / len(page),
+                              i == 0, i == len(page) - 1, i > 0 and page[i - 1].place == block.place,
+                              i < len(page) - 1 and page[i + 1].place == block.place)
     return out
 
 
@@ -259,8 +283,7 @@ def train(words: list[str], pages: int = 1000, steps: int = 500, batch: int = 24
     for page in _layouts(random, words or ["text"], pages):
         found = blocks(page)
         truth = np.array([b.text.startswith("\1") for b in found], np.float32)
-        for b in found:
-            b.text = b.text.replace("\1", "") or "."
+        found = [b._replace(text=b.text.replace("\1", "") or ".") for b in found]
         examples.append((_features(found), truth))
     scale = 1 / np.sqrt(HIDDEN)
     model = {name: random.normal(0, s, shape).astype(np.float32) for name, s, shape in (
@@ -295,8 +318,10 @@ def _texts(pages: list[str], model: dict) -> list[str]:
     found = [blocks(page) for page in pages]
     out = [""] * len(pages)
     filled = sorted((i for i, page in enumerate(found) if page), key=lambda i: len(found[i]))
-    for start in range(0, len(filled), 64):
-        group = filled[start:start + 64]
+    while filled:
+        # Pages are padded to the longest of their group, so long ones are read in smaller groups.
+        size = min(64, max(GROUP_BLOCKS // len(found[filled[-1]]), 1))
+        filled, group = filled[:-size], filled[-size:]
         x, inside = _padded([_features(found[i]) for i in group])
         main = _main_probability(x, inside, model)[0] >= 0.5
         for column, i in enumerate(group):
@@ -304,16 +329,19 @@ def _texts(pages: list[str], model: dict) -> list[str]:
     return out
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", sample: int = 200) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", sample: int = 200,
+                      sample_characters: int = 4000) -> DataFrame:
     """``pages`` with text, the article of each page without what surrounds it, in place of the html column.
 
-    At most ``sample`` pages, picked by hash, lend their words to the training layouts. NULL and empty pages and pages
+    At most ``sample`` pages, picked by hash, lend the words of their first ``sample_characters`` to the training
+    layouts. NULL and empty pages and pages
     without an article have an empty text. Repeated rows are treated alike. Other columns pass through; one named text
     is replaced.
     """
     pages = pages.drop(*[c for c in ("text",) if c != html_col])
-    picked = pages.where(F.length(html_col) > 0).orderBy(F.xxhash64(html_col), html_col).limit(sample)
-    rows = picked.select(F.substring(html_col, 1, 4000).alias("start")).collect()
+    starts = pages.where(F.length(html_col) > 0).select(F.substring(html_col, 1, sample_characters).alias("start"),
+                                                       F.xxhash64(html_col).alias("hash"))
+    rows = starts.orderBy("hash", "start").limit(sample).collect()
     model = train(sorted({w for r in rows for b in blocks(r.start) for w in b.text.split()}))
 
     @F.pandas_udf("string")

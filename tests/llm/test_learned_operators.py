@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -165,6 +166,28 @@ def test_main_text_of_pages(spark):
     assert texts[1] == " ".join(["The water & the house", *story])
 
 
+def test_blocks_of_pages_with_broken_markup():
+    def texts(page):
+        return [b.text for b in main_text.blocks(page)]
+
+    assert texts("<p title=it's>Hello there</p><p>don't</p><p>end</p>") == ["Hello there", "don't", "end"]
+    assert texts("<p title = 'a > b' lang=\"x>y\">one</p><p title=\"open>two</p>") == ["one", "two"]
+    start = time.monotonic()
+    deep = main_text.blocks("<div class=a>x" * 50_000 + "</b>" * 50_000)
+    assert len(deep) == 50_000 and time.monotonic() - start < 20
+
+
+def test_long_pages_are_read_in_small_groups(monkeypatch):
+    model = main_text.train(ENGLISH, steps=30)
+    pages = ["<article><p>" + "<p>".join(sentences(n, n, ENGLISH)) + "</article>" for n in (1, 3, 700, 40, 5)] + ["", "<p>"]
+    whole = main_text._texts(pages, model)
+    sizes = []
+    padded = main_text._padded
+    monkeypatch.setattr(main_text, "_padded", lambda group: sizes.append(len(group) * max(map(len, group))) or padded(group))
+    monkeypatch.setattr(main_text, "GROUP_BLOCKS", 100)
+    assert main_text._texts(pages, model) == whole and sorted(sizes)[-2] <= 100
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
