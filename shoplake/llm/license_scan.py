@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import PLACE_VALUES, mix, pieces, word_hashes
+from shoplake.llm.hashing import PIECE_BYTES, PLACE_VALUES, mix, word_hashes
 
 BUCKETS = 1 << 15
 UNKNOWN, NONE = "unknown", "none"
@@ -48,6 +50,20 @@ LOOKALIKES = ["She renewed her driver's license last week.", "The nurse is licen
               "The source of the river lies in the mountains.", "Seats can be reserved in advance.",
               "The permission of the owner is needed to enter.", "The new version was released under great pressure."]
 
+FOUND = pa.schema({"doc_id": pa.int64(), "paragraph": pa.int32(), "lines": pa.int32(), "family": pa.string(),
+                   "probability": pa.float64(), "likeness": pa.float64(), "text": pa.string()})
+
+
+class Statement(NamedTuple):
+    """A licence statement: its first line, number of lines, family and text."""
+
+    first: int
+    lines: int
+    family: str
+    probability: float
+    likeness: float
+    text: str
+
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every word and word pair, and the bounds of each text's words."""
@@ -132,48 +148,96 @@ def _likeness(text: str, family: str) -> float:
     return max(shares)
 
 
+def _candidates(text: str, wrapped_lines: int) -> Iterator[tuple[int, int, str]]:
+    """(first line, lines, text) of every line, and of every line joined with those that follow without a blank one."""
+    lines = text.split("\n")
+    for first, line in enumerate(lines):
+        yield first, 1, line
+        joined = list(takewhile(str.strip, lines[first:first + wrapped_lines]))
+        if len(joined) > 1:
+            yield first, len(joined), " ".join(joined)
+
+
+def _judge(texts: list[str], model: dict, least_probability: float, least_likeness: float, most_ordinary: float,
+           least_resemblance: float) -> Iterator[tuple[int, str, float, float]]:
+    """(place, family, probability, likeness) of the texts that state a licence."""
+    families = model["families"]
+    found = _probabilities(*_features(pa.array(texts, pa.string())), model)
+    for row in np.flatnonzero(found[:, families.index(NONE)] < most_ordinary):
+        text = texts[row]
+        if max(_likeness(text, family) for family in NOTICES) < least_resemblance:
+            continue
+        chances = {f: float(p) for f, p in zip(families, found[row]) if f != NONE}
+        best = max(chances, key=chances.get)
+        likeness = _likeness(text, best)
+        confirmed = best != UNKNOWN and chances[best] >= least_probability and likeness >= least_likeness
+        yield int(row), best if confirmed else UNKNOWN, chances[best] if confirmed else sum(chances.values()), likeness
+
+
+def _apart(found: list[Statement]) -> list[Statement]:
+    """Statements that share no line. Named lines come first, then the joined lines most like their notice, then the rest."""
+    taken: set[int] = set()
+    out = []
+    for s in sorted(found, key=lambda s: (s.family == UNKNOWN, s.lines > 1, -s.likeness, s.first)):
+        covered = range(s.first, s.first + s.lines)
+        if taken.isdisjoint(covered):
+            taken.update(covered)
+            out.append(s)
+    return sorted(out)
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_probability: float = 0.6,
                   least_likeness: float = 0.5, most_ordinary: float = 0.2, least_resemblance: float = 0.2,
-                  sample: int = 3000) -> DataFrame:
-    """Every paragraph (line) that states a licence.
+                  wrapped_lines: int = 4, sample: int = 3000, sample_characters: int = 400) -> DataFrame:
+    """Every paragraph that states a licence.
 
-    Returns doc_id, paragraph (from 0), family, probability, likeness (share of the family's closest notice found in
-    the paragraph) and text. The family is ``unknown`` if none reaches ``least_probability`` and ``least_likeness``.
-    Paragraphs that are ordinary text with more than ``most_ordinary`` probability, or that share less than
-    ``least_resemblance`` with every known notice, state no licence.
-    At most ``sample`` lines of the corpus, picked by hash, teach the classifier what ordinary text looks like.
+    A paragraph is one line, or up to ``wrapped_lines`` lines in a row, since notices are often wrapped. Joined lines
+    only count if they name a family and none of them does so alone.
+
+    Returns doc_id, paragraph (its first line, from 0), lines (their number), family, probability, likeness (share of the
+    family's closest notice found in the paragraph) and text. The family is ``unknown`` if none reaches
+    ``least_probability`` and ``least_likeness``. Paragraphs that are ordinary text with more than ``most_ordinary``
+    probability, or that share less than ``least_resemblance`` with every known notice, state no licence.
+    The first ``sample_characters`` of at most ``sample`` lines, picked by hash, teach the classifier what ordinary text
+    looks like.
 
     NULL and empty texts have no paragraphs. Repeated rows are each reported, ids may be NULL, and other columns are
     ignored.
     """
-    lines = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("doc_id"), F.posexplode(
-        F.split(F.col(text_col), "\n", -1)).alias("paragraph", "text"))
-    picked = lines.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id", "paragraph"), "text").limit(sample)
-    ordinary = [r.text for r in picked.select(F.substring("text", 1, 400).alias("text")).collect()]
+    texts = docs.where(F.length(text_col) > 0).select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "text")).where(F.length("text") > 0)
+    starts = lines.select(F.xxhash64("doc_id", "paragraph").alias("hash"), F.substring("text", 1, sample_characters).alias("text"))
+    ordinary = [r.text for r in starts.orderBy("hash", "text").limit(sample).collect()]
     model = docs.sparkSession.sparkContext.broadcast(train(ordinary))
+    limits = (least_probability, least_likeness, most_ordinary, least_resemblance)
+
+    def statements(batch: pa.RecordBatch) -> Iterator[tuple[int | None, Statement]]:
+        found: dict[int, list[Statement]] = {}
+        waiting: list[tuple[int, int, int, str]] = []
+
+        def judge() -> None:
+            for place, family, probability, likeness in _judge([w[3] for w in waiting], model.value, *limits):
+                row, first, n, text = waiting[place]
+                if n == 1 or family != UNKNOWN:
+                    found.setdefault(row, []).append(Statement(first, n, family, probability, likeness, text))
+            waiting.clear()
+
+        size = 0
+        for row, text in enumerate(batch.column(1)):
+            for first, n, part in _candidates(text.as_py(), wrapped_lines):
+                waiting.append((row, first, n, part))
+                size += len(part)
+                if size >= PIECE_BYTES:
+                    judge()
+                    size = 0
+        judge()
+        for row, these in found.items():
+            yield from ((batch.column(0)[row].as_py(), s) for s in _apart(these))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        families = model.value["families"]
         for batch in batches:
-            for start, stop in pieces(batch.column(2)):
-                part = batch.slice(start, stop - start)
-                found = _probabilities(*_features(part.column(2)), model.value)
-                rows, named, sure, like = [], [], [], []
-                for row in np.flatnonzero(found[:, families.index(NONE)] < most_ordinary):
-                    text = part.column(2)[int(row)].as_py()
-                    if max(_likeness(text, family) for family in NOTICES) < least_resemblance:
-                        continue
-                    rows.append(row)
-                    chances = {f: p for f, p in zip(families, found[row]) if f != NONE}
-                    best = max(chances, key=chances.get)
-                    likeness = _likeness(text, best)
-                    confirmed = best != UNKNOWN and chances[best] >= least_probability and likeness >= least_likeness
-                    named.append(best if confirmed else UNKNOWN)
-                    sure.append(float(chances[best] if confirmed else sum(chances.values())))
-                    like.append(likeness)
-                taken = part.take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(named, pa.string()),
-                                                  pa.array(sure, pa.float64()), pa.array(like, pa.float64()), taken.column(2)],
-                                                 ["doc_id", "paragraph", "family", "probability", "likeness", "text"])
-
-    return lines.mapInArrow(run, "doc_id bigint, paragraph int, family string, probability double, likeness double, text string")
+            rows = [(doc_id, *statement) for doc_id, statement in statements(batch)]
+            yield pa.RecordBatch.from_pylist([dict(zip(FOUND.names, row)) for row in rows], FOUND)
+
+    return texts.mapInArrow(run, "doc_id bigint, paragraph int, lines int, family string, probability double, "
+                                 "likeness double, text string")

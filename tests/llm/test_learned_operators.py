@@ -152,6 +152,20 @@ def test_licence_statements(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 1, "mit"), (101, 0, "creative-commons"), (103, 0, "unknown")}
 
 
+def test_wrapped_licence_notices(spark):
+    lines = sentences(40, 4, ENGLISH)
+    mit = ("Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\n"
+           "documentation files, to deal in the Software without restriction.")
+    gpl = ("This program is free software: you can redistribute it\nand/or modify it under the terms of the GNU General\n"
+           "Public License as published by the Free Software Foundation.")
+    rows = [(i, t, "en") for i, t in enumerate(lines)]
+    rows += [(100, f"{lines[0]}\n\n{mit}\n\n{lines[1]}", "en"), (101, gpl, "en"), (102, f"{gpl}\n\nReleased under the MIT License.", "en"),
+             (103, "\n".join(lines), "en")]
+    found = license_scan.scan_licenses(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.paragraph, r.lines, r.family) for r in found} == {
+        (100, 2, 3, "mit"), (101, 0, 3, "gpl"), (102, 0, 3, "gpl"), (102, 4, 1, "mit")}
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages with layouts that training does not generate as such.
     story = [" ".join(sentences(1, i, ENGLISH)) for i in range(5)]
