@@ -84,7 +84,8 @@ def identify_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's tokens in sequences of at most 2048, with a checksum of each piece's ids."""
-    pieces = packing.pack_examples(table(spark, location, "documents"), word_vocabulary())
+    # Every text has at least one token, so no sequence is closed for its number of segments.
+    pieces = packing.pack_examples(table(spark, location, "documents"), word_vocabulary(), max_tokens=2048, max_segments=2048)
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
 
