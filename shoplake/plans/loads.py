@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.session import fresh_work_dir
 from shoplake.sources import load
@@ -27,13 +25,21 @@ def load_currency_rates(spark: SparkSession, location: str) -> DataFrame:
     return load.load_currency_rates(read_raw(spark, location, "currency_rates"))
 
 
+def delivery_name(rows: DataFrame) -> str:
+    """Name of the delivery that ``rows`` are read from: equal for the same files, new once any is added or replaced."""
+    file = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = rows.select(*file).distinct()
+    found = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash")).first()
+    return f"{found.n}-{(found.hash or 0) % (1 << 64):016x}"
+
+
 def upsert_shop_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge the delivered order rows into the order table at ``target``.
 
-    Every call is a delivery of its own, so rows delivered later always count, and since merging keeps each order's
-    latest landed version, delivering the same rows again changes nothing.
+    A delivery is known by its files, so a repeated run stores nothing again, while new or replaced files always count.
+    Merging keeps each order's latest landed version, so the same rows in other files change nothing.
     """
     target = target or fresh_work_dir(spark, "orders_upsert")
-    delivery = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return load.upsert_batches(spark, [(delivery, read_raw(spark, location, "shop_orders"))], target, ["order_id"],
+    rows = read_raw(spark, location, "shop_orders")
+    return load.upsert_batches(spark, [(delivery_name(rows), rows)], target, ["order_id"],
                                RAW_DDL["shop_orders"])

@@ -10,7 +10,7 @@ from shoplake.operators.hierarchy import category_full_path
 from shoplake.operators.joins import hot_keys, join_splitting_hot_keys
 from shoplake.plans import checks, history, loads
 from shoplake.session import fresh_work_dir
-from shoplake.sources import store
+from shoplake.sources import load, store
 from shoplake.sources.schemas import RAW_DDL, raw_schema
 from shoplake.streaming import events
 from tests.builders import order, rows_for
@@ -35,6 +35,7 @@ def test_second_delivery_of_a_quarter_is_merged(spark):
     for location in (second, first):  # the first delivery arriving again changes nothing
         rows = loads.upsert_shop_orders(spark, location, target).collect()
         assert sorted((r.order_id, r.status) for r in rows) == [(1, "shipped"), (2, "paid")]
+    assert store.read_current(spark, f"{target}/_batches", load.UPSERT_LOG_DDL).count() == 2  # none is stored twice
 
 
 @pytest.mark.parametrize("job", [history.snapshot_products_history, history.snapshot_customers_history])
