@@ -28,3 +28,11 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
     return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank").distinct()
+
+
+def in_parts(df: DataFrame, keys: Sequence[str], rows: int = 250_000) -> DataFrame:
+    """``df`` dealt by ``keys`` into parts of about ``rows`` rows, so that a task's memory doesn't grow with the table.
+
+    There are two parts at least: a union reads its inputs that have a single one in one task, which then holds them all.
+    """
+    return df.repartition(max(2, -(-df.count() // rows)), *keys)

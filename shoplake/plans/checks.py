@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ratio
 from shoplake.operators import quality
+from shoplake.operators.dedup import in_parts
 from shoplake.operators.joins import broadcast_if_small
 from shoplake.plans.models import ShopModels
 from shoplake.plans.params import AS_OF, FRESHNESS_RUN_TS, FUTURE_ORDERS_RUN_TS
 from shoplake.sources.load import current_rows
 from shoplake.sources.raw import read_raw
+from shoplake.sources.schemas import RAW_KEYS
 
 SHOP_TABLES = ["customers", "categories", "products", "shop_orders", "order_items", "payments", "shipments",
                "web_sessions", "web_events"]
@@ -34,7 +36,8 @@ def _current(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
     """Key values that repeat among staged rows, and e-mails shared by several current customers."""
-    m = ShopModels(spark, location)
+    landed = {t: in_parts(read_raw(spark, location, t), RAW_KEYS[t]) for t in SHOP_TABLES}
+    m = ShopModels(spark, tables=landed)
     targets = [
         ("stg_customers", m.stg_customers, "customer_id"),
         ("stg_products", m.stg_products, "product_id"),
@@ -47,7 +50,7 @@ def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
         ("stg_web_events", m.stg_web_events, "event_id"),
         ("stg_categories", m.stg_categories, "category_id"),
     ]
-    emails = _current(spark, location, "customers").select(F.lower(F.trim("email")).alias("email"))
+    emails = current_rows(landed["customers"], "customers").select(F.lower(F.trim("email")).alias("email"))
     targets.append(("customers", emails, "email"))
     parts = [
         quality.check_unique(df.select(col), col).select(
@@ -103,7 +106,6 @@ def check_relationships(spark: SparkSession, location: str, hot_key_rows: int |
     the other values take an ordinary shuffled anti join.
     """
     from shoplake.operators.joins import HOT_KEY_ROWS, hot_keys, join_splitting_hot_keys
-    from shoplake.sources.schemas import RAW_KEYS
 
     threshold = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
     parts = []

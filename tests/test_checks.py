@@ -59,3 +59,11 @@ def test_freshness_status(spark):
     got = {r.table_name: (r.age_hours, r.status) for r in
            q.check_freshness({"a": t, "b": old, "c": new}, dt.datetime(2025, 7, 3)).collect()}
     assert got == {"a": (25.0, "warn"), "b": (72.0, "error"), "c": (-24.0, "pass")}
+
+
+def test_unique_keys_are_dealt_into_parts_of_bounded_size(spark):
+    from shoplake.operators.dedup import in_parts
+
+    parts = {n: in_parts(spark.range(n), ["id"], rows=100).rdd.glom().map(len).collect() for n in (1, 1000, 4000)}
+    assert [len(p) for p in parts.values()] == [2, 10, 40] and [sum(p) for p in parts.values()] == [1, 1000, 4000]
+    assert max(parts[4000]) < 200
