@@ -30,6 +30,15 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_
     return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank").distinct()
 
 
+def with_current(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_at") -> DataFrame:
+    """``newest_rows`` with ``_current``, true for one row of each key: the row that ``latest_per_key`` may pick.
+
+    Both come from one shuffle, so a table that is stored this way never has to be reduced again.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+    return newest_rows(df, keys, order_col).withColumn("_current", F.row_number().over(w) == 1)
+
+
 def in_parts(df: DataFrame, keys: Sequence[str], rows: int = 250_000) -> DataFrame:
     """``df`` dealt by ``keys`` into parts of about ``rows`` rows, so that a task's memory doesn't grow with the table.
 

@@ -1,7 +1,8 @@
 """Staging models: one cleaned, current row per key of each landed table.
 
 Each function takes the landed DataFrame and keeps its grain after reducing
-versions to the latest ``_ingested_at`` per key.
+versions to the latest ``_ingested_at`` per key. Rows that are already one per
+key (``versioned=False``) stay where they are.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from shoplake.operators.dedup import latest_per_key
 COMPLETED_STATUSES = ["paid", "shipped", "delivered"]
 
 
-def stg_customers(customers: DataFrame) -> DataFrame:
-    c = latest_per_key(customers, ["customer_id"])
+def stg_customers(customers: DataFrame, versioned: bool = True) -> DataFrame:
+    c = latest_per_key(customers, ["customer_id"]) if versioned else customers
     return c.select(
         "customer_id",
         F.lower(F.trim("email")).alias("email"),
@@ -32,8 +33,8 @@ def stg_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def stg_categories(categories: DataFrame) -> DataFrame:
-    c = latest_per_key(categories, ["category_id"])
+def stg_categories(categories: DataFrame, versioned: bool = True) -> DataFrame:
+    c = latest_per_key(categories, ["category_id"]) if versioned else categories
     return c.select(
         "category_id",
         title_case("category_name").alias("category_name"),
@@ -41,8 +42,8 @@ def stg_categories(categories: DataFrame) -> DataFrame:
     )
 
 
-def stg_products(products: DataFrame) -> DataFrame:
-    p = latest_per_key(products, ["product_id"])
+def stg_products(products: DataFrame, versioned: bool = True) -> DataFrame:
+    p = latest_per_key(products, ["product_id"]) if versioned else products
     unit_margin = (F.col("unit_price") - F.col("unit_cost")).cast("decimal(10,2)")
     return p.select(
         "product_id", "sku", "product_name", "category_id", "unit_price", "unit_cost",
@@ -52,8 +53,8 @@ def stg_products(products: DataFrame) -> DataFrame:
     )
 
 
-def stg_orders(orders: DataFrame) -> DataFrame:
-    o = latest_per_key(orders, ["order_id"])
+def stg_orders(orders: DataFrame, versioned: bool = True) -> DataFrame:
+    o = latest_per_key(orders, ["order_id"]) if versioned else orders
     status = F.lower("status")
     return o.select(
         "order_id", "customer_id", "order_ts",
@@ -70,8 +71,8 @@ def stg_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_items(items: DataFrame) -> DataFrame:
-    i = latest_per_key(items, ["order_item_id"])
+def stg_order_items(items: DataFrame, versioned: bool = True) -> DataFrame:
+    i = latest_per_key(items, ["order_item_id"]) if versioned else items
     line_cost = (F.col("unit_cost") * F.col("quantity")).cast("decimal(12,2)")
     return i.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "unit_cost",
@@ -81,8 +82,8 @@ def stg_order_items(items: DataFrame) -> DataFrame:
     )
 
 
-def stg_payments(payments: DataFrame) -> DataFrame:
-    p = latest_per_key(payments, ["payment_id"])
+def stg_payments(payments: DataFrame, versioned: bool = True) -> DataFrame:
+    p = latest_per_key(payments, ["payment_id"]) if versioned else payments
     status = F.lower("payment_status")
     return p.select(
         "payment_id", "order_id",
@@ -95,16 +96,16 @@ def stg_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def stg_shipments(shipments: DataFrame) -> DataFrame:
-    s = latest_per_key(shipments, ["shipment_id"])
+def stg_shipments(shipments: DataFrame, versioned: bool = True) -> DataFrame:
+    s = latest_per_key(shipments, ["shipment_id"]) if versioned else shipments
     return s.select(
         "shipment_id", "order_id", "carrier", "shipped_at", "delivered_at", "tracking_no",
         days_between("shipped_at", "delivered_at").alias("transit_days"),
     )
 
 
-def stg_web_sessions(sessions: DataFrame) -> DataFrame:
-    s = latest_per_key(sessions, ["session_id"])
+def stg_web_sessions(sessions: DataFrame, versioned: bool = True) -> DataFrame:
+    s = latest_per_key(sessions, ["session_id"]) if versioned else sessions
     return s.select(
         "session_id", "customer_id", "started_at", "ended_at",
         F.to_date("started_at").alias("session_date"),
@@ -117,8 +118,8 @@ def stg_web_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def stg_web_events(events: DataFrame) -> DataFrame:
-    e = latest_per_key(events, ["event_id"])
+def stg_web_events(events: DataFrame, versioned: bool = True) -> DataFrame:
+    e = latest_per_key(events, ["event_id"]) if versioned else events
     return e.select(
         "event_id", "session_id", "event_ts",
         F.to_date("event_ts").alias("event_date"),

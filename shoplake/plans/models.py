@@ -24,18 +24,20 @@ class ShopModels:
     """Staged models, intermediate models and marts of one set of landed tables.
 
     Either ``location`` (a folder of ``<table>.parquet``) or ``tables`` (a mapping
-    of table name to DataFrame) supplies the landed tables.
+    of table name to DataFrame) supplies the landed tables; ``tables`` come first
+    where both do. ``versioned=False`` says that they hold one row per key.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None,
                  tables: Mapping[str, DataFrame] | None = None, as_of: dt.date = AS_OF,
-                 hot_key_rows: int | None = None):
+                 hot_key_rows: int | None = None, versioned: bool = True):
         if location is None and tables is None:
             raise ValueError("give a location or tables")
         self.spark = spark
         self.location = location
         self.tables = dict(tables or {})
         self.as_of = as_of
+        self.versioned = versioned
         self.hot_key_rows = hot_key_rows if hot_key_rows is not None else HOT_KEY_ROWS
         self._rfm: dict[str, DataFrame] = {}
 
@@ -55,39 +57,39 @@ class ShopModels:
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw("customers"))
+        return staging.stg_customers(self.raw("customers"), self.versioned)
 
     @cached_property
     def stg_categories(self) -> DataFrame:
-        return staging.stg_categories(self.raw("categories"))
+        return staging.stg_categories(self.raw("categories"), self.versioned)
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.raw("products"))
+        return staging.stg_products(self.raw("products"), self.versioned)
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw("shop_orders"))
+        return staging.stg_orders(self.raw("shop_orders"), self.versioned)
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return staging.stg_order_items(self.raw("order_items"))
+        return staging.stg_order_items(self.raw("order_items"), self.versioned)
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return staging.stg_payments(self.raw("payments"))
+        return staging.stg_payments(self.raw("payments"), self.versioned)
 
     @cached_property
     def stg_shipments(self) -> DataFrame:
-        return staging.stg_shipments(self.raw("shipments"))
+        return staging.stg_shipments(self.raw("shipments"), self.versioned)
 
     @cached_property
     def stg_web_sessions(self) -> DataFrame:
-        return staging.stg_web_sessions(self.raw("web_sessions"))
+        return staging.stg_web_sessions(self.raw("web_sessions"), self.versioned)
 
     @cached_property
     def stg_web_events(self) -> DataFrame:
-        return staging.stg_web_events(self.raw("web_events"))
+        return staging.stg_web_events(self.raw("web_events"), self.versioned)
 
     # intermediate
     @cached_property

@@ -2,9 +2,10 @@
 
 Write-audit-publish on plain Parquet:
 
-1. Each layer of models is written under a new run folder and read back, so
-   every later model reads stored results instead of recomputing its inputs
-   (the order rollups, for example, are computed once for all marts).
+1. The current rows of each landed table, then each layer of models, are written
+   under a new run folder and read back, so every later model and check reads
+   stored results instead of recomputing its inputs (the order rollups, for
+   example, are computed once for all marts).
 2. Every declared check runs over the written tables (cheap scans); the rows that
    break a check are kept as audit tables of the run.
 3. Only if all checks pass does the run become the published one: a new version
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.functions.columns import ratio
 from shoplake.operators import finance, quality
-from shoplake.operators.dedup import newest_rows
+from shoplake.operators.dedup import with_current
 from shoplake.plans import history
 from shoplake.plans.checks import SHOP_TABLES, custom_checks
 from shoplake.plans.descriptions import COLUMNS, TABLES
@@ -65,7 +66,7 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     if name in DATE_KEYS:
         df = df.sortWithinPartitions(DATE_KEYS[name])
     df = with_descriptions(df, TABLES.get(name, ""), COLUMNS if name in TABLES else None)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -87,7 +88,10 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
     """
     from shoplake.plans.marts import dim_dates
 
-    m = ShopModels(spark, location, as_of=as_of)
+    # Reduced to current rows once: the staged models and every check of a landed table read these.
+    landed = _store_all(spark, {t: with_current(read_raw(spark, location, t), RAW_KEYS[t]) for t in SHOP_TABLES},
+                        f"{run_path}/_landed")
+    m = ShopModels(spark, location, {t: df.where("_current") for t, df in landed.items()}, as_of, versioned=False)
     stored: dict[str, DataFrame] = {}
     # Models of one layer are independent: their writes run as concurrent jobs.
     for layer in (STAGED, INTERMEDIATE, CORE):
@@ -101,7 +105,7 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
     last["revenue_daily_usd"] = finance.revenue_daily_usd(m.fct_orders, m.raw("currency_rates"))
     stored.update(_store_all(spark, last, run_path))
 
-    models: dict[str, DataFrame] = {t: newest_rows(m.raw(t), RAW_KEYS[t]) for t in SHOP_TABLES}
+    models: dict[str, DataFrame] = {t: df.drop("_current") for t, df in landed.items()}
     models["currency_rates"] = m.raw("currency_rates")
     models.update(stored)
     # The stored share is NULL where it doesn't fit its type; the check needs every share.

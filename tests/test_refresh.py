@@ -71,3 +71,26 @@ def test_clean_run_publishes_and_failed_audit_keeps_it(spark):
     stored = refresh.published_models(spark, target)
     top = reports.top_products(stored.fct_order_items, stored.product_categories, dt.date(2025, 7, 1)).collect()
     assert [(r.sku, r.units, r.revenue) for r in top] == [("SKU-1", 2, Decimal("20.00"))]
+
+
+def test_landed_tables_are_reduced_to_current_rows_once(spark):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import staging
+    from shoplake.operators.dedup import with_current
+
+    # Made up for the test: order 1 has an old version and two newest rows that contradict each other.
+    rows = rows_for(spark, "shop_orders", [
+        order(1, 1, D(2025, 6, 10), status="paid", _ingested_at=D(2025, 6, 10)),
+        order(1, 1, D(2025, 6, 10), status="shipped", _ingested_at=D(2025, 6, 11)),
+        order(1, 1, D(2025, 6, 10), status="refunded", _ingested_at=D(2025, 6, 11)),
+        order(2, 1, D(2025, 6, 10), status="paid", _ingested_at=D(2025, 6, 10)),
+        order(2, 1, D(2025, 6, 10), status="paid", _ingested_at=D(2025, 6, 10))])
+    path = fresh_work_dir(spark, "test_current")
+    with_current(rows, ["order_id"]).write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert sorted((r.order_id, r.status) for r in stored.collect()) == [(1, "refunded"), (1, "shipped"), (2, "paid")]
+    staged = staging.stg_orders(stored.where("_current"), versioned=False)
+    assert sorted(r.order_id for r in staged.collect()) == [1, 2]
+    assert staged.select(F.spark_partition_id()).count() == 2
+    assert "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
