@@ -34,18 +34,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, PIECE_BYTES * 2)
+        size = max(n, 2 * len(_powers[0]))
         _powers = tuple(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, s, np.uint64)]).cumprod()
                         for s in (_STEP, _STEP_INVERSE))
     return _powers
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``PIECE_BYTES`` of text each; a longer text is a range of its own."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each; a longer text is a range of its own."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1]
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), len(texts))
         yield start, stop
         start = stop

@@ -33,6 +33,8 @@ MOST_DIFFERENCES = 2 * (VALUES // CHUNK) - 1
 # the second, which bounds a task's memory: signatures of an index key, and shingles of a group's texts.
 KEY_BLOCKS = (64, 16_384)
 GROUP_BLOCKS = (10_000, 4_000_000)
+# Fingerprints are taken while every core runs a Python process, so their working arrays are kept small.
+FINGERPRINT_BYTES = 1 << 18
 
 _factors = np.random.default_rng(75).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -50,7 +52,7 @@ def _fingerprints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            for start, stop in pieces(texts):
+            for start, stop in pieces(texts, FINGERPRINT_BYTES):
                 hashes, bounds = word_hashes(texts.slice(start, stop - start))
                 keys, sizes, signatures = [], [], []
                 for s, e in zip(bounds[:-1], bounds[1:]):
