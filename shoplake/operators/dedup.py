@@ -33,10 +33,12 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_
 def with_current(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_at") -> DataFrame:
     """``newest_rows`` with ``_current``, true for one row of each key: the row that ``latest_per_key`` may pick.
 
-    Both come from one shuffle, so a table that is stored this way never has to be reduced again.
+    Both come from one shuffle, so a table that is stored this way never has to be reduced again. That shuffle keeps
+    ranges of keys together: ids are given out over time, so rows that belong together, such as a session's events,
+    mostly stay in one file, where they compress well and can be rolled up before the next shuffle.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-    return newest_rows(df, keys, order_col).withColumn("_current", F.row_number().over(w) == 1)
+    return newest_rows(df.repartitionByRange(*keys), keys, order_col).withColumn("_current", F.row_number().over(w) == 1)
 
 
 def in_parts(df: DataFrame, keys: Sequence[str], rows: int = 250_000) -> DataFrame:

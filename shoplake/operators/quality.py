@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from shoplake.functions.columns import wall_clock
+from shoplake.operators.joins import BROADCAST_MAX_ROWS
 
 # ---------------------------------------------------------------- generic kinds
 
@@ -326,10 +327,18 @@ def evaluate_checks(models: Mapping[str, DataFrame], custom: Mapping[str, DataFr
     return sorted(rows, key=lambda r: (order.get(r[0], len(order)), r[0]))
 
 
-def failing_rows(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the check's model that break it; for ``unique``, every row whose value repeats."""
+def failing_rows(check: Check, models: Mapping[str, DataFrame], failures: int | None = None) -> DataFrame:
+    """The rows of the check's model that break it; for ``unique``, every row whose value repeats.
+
+    ``failures`` is their number, if it is known. Where few rows lack their parent, only the references are shuffled to
+    find the missing ones, and the rows are picked where they are.
+    """
     df, c = models[check.model], F.col(check.column)
     if check.kind == "relationships":
+        if failures is not None and failures <= BROADCAST_MAX_ROWS:
+            lost = check_relationships(df.select(check.column), check.column, models[check.to], check.field)
+            lost = lost.distinct().withColumnRenamed(check.column, "_lost")
+            return df.join(F.broadcast(lost), c == F.col("_lost"), "left_semi")
         return check_relationships(df, check.column, models[check.to], check.field)
     if check.kind == "accepted_values":
         return df.where(c.isNotNull() & ~c.isin(list(check.values)))

@@ -115,7 +115,7 @@ def build_and_audit(spark: SparkSession, location: str, run_path: str, as_of: dt
     report_rows = quality.evaluate_checks(models, custom)
     if keep_failures:
         declared = {check.name: check for check in quality.DECLARED_CHECKS}
-        failing = {r[0]: custom[r[0]] if r[0] in custom else quality.failing_rows(declared[r[0]], models)
+        failing = {r[0]: custom[r[0]] if r[0] in custom else quality.failing_rows(declared[r[0]], models, r[4])
                    for r in report_rows if r[5] != "pass"}
         from concurrent.futures import ThreadPoolExecutor
 

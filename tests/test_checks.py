@@ -67,3 +67,20 @@ def test_unique_keys_are_dealt_into_parts_of_bounded_size(spark):
     parts = {n: in_parts(spark.range(n), ["id"], rows=100).rdd.glom().map(len).collect() for n in (1, 1000, 4000)}
     assert [len(p) for p in parts.values()] == [2, 10, 40] and [sum(p) for p in parts.values()] == [1, 1000, 4000]
     assert max(parts[4000]) < 200
+
+
+def test_rows_without_parent_are_picked_without_moving_them(spark):
+    # Made-up rows for the test: two lack their parent, one has no reference.
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 3), ("e", None)], "name string, parent_id bigint")
+    models = {"t": rows, "p": spark.createDataFrame([(1,), (2,), (None,)], "id bigint")}
+    check = q.Check("t", "parent_id", "relationships", to="p", field="id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lost = q.failing_rows(check, models, 2)
+        assert lost.columns == rows.columns
+        assert sorted(map(tuple, lost.collect())) == sorted(map(tuple, q.failing_rows(check, models).collect())) == [
+            ("c", 3), ("d", 3)]
+        assert "BroadcastHashJoin [parent_id" in lost._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

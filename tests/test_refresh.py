@@ -94,3 +94,21 @@ def test_landed_tables_are_reduced_to_current_rows_once(spark):
     assert sorted(r.order_id for r in staged.collect()) == [1, 2]
     assert staged.select(F.spark_partition_id()).count() == 2
     assert "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_rows_are_stored_in_ranges_of_keys(spark):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators.dedup import with_current
+
+    rows = spark.range(2000).select(F.pmod(F.col("id") * 7, F.lit(1000)).alias("k"), F.lit(D(2025, 6, 1)).alias("_ingested_at"))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        parts = with_current(rows, ["k"]).groupBy(F.spark_partition_id()).agg(
+            F.min("k").alias("low"), F.max("k").alias("high"), F.count("*").alias("n")).orderBy("low").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(parts) > 1 and sum(p.n for p in parts) == 1000
+    assert all(a.high < b.low for a, b in zip(parts, parts[1:]))
