@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ from shoplake.llm.hashing import pieces
 UNKNOWN = "und"
 HIDDEN = 8
 WINDOW = 128
+# Windows read at once. Their states and labels are a task's largest arrays, and Python keeps that memory for later tasks.
+WINDOWS = 1024
 
 
 def _read(data: np.ndarray, bytes_in: np.ndarray, u: np.ndarray, trace: list | None = None) -> np.ndarray:
@@ -154,8 +155,8 @@ def _document_probabilities(texts: pa.Array, weights: dict) -> np.ndarray:
     lengths = np.minimum(offsets[owner + 1] - starts, WINDOW)
     total = np.zeros((len(texts), len(weights["bias"])))
     place = np.arange(WINDOW)[:, None]
-    for s in range(0, len(owner), 2048):
-        part = slice(s, s + 2048)
+    for s in range(0, len(owner), WINDOWS):
+        part = slice(s, s + WINDOWS)
         inside = place < lengths[part]
         windows = data[np.where(inside, starts[part] + place, starts[part])]
         found, _ = _labels(windows, weights)
@@ -176,14 +177,15 @@ def identify(docs: DataFrame, model: dict | None, text_col: str = "text") -> Dat
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
     names, weights = model["names"], model["weights"]
 
-    @F.pandas_udf("struct<lang_pred: string, score: double>")
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = pa.array(batch, pa.string())
-            found = np.concatenate([_document_probabilities(texts.slice(s, e - s), weights) for s, e in pieces(texts)]
-                                   ) if len(texts) else np.zeros((0, len(names)))
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = np.concatenate([np.zeros((0, len(names))), *(
+                _document_probabilities(texts.slice(s, e - s), weights) for s, e in pieces(texts))])
             best = found.argmax(axis=1)
-            yield pd.DataFrame({"lang_pred": [names[k] for k in best], "score": found[np.arange(len(best)), best].clip(0, 1)})
+            yield pa.StructArray.from_arrays([
+                pa.array([names[k] for k in best], pa.string()),
+                pa.array(found[np.arange(len(best)), best].clip(0, 1), pa.float64())], ["lang_pred", "score"])
 
     label = label.asNondeterministic()  # evaluated once, not once per field
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))

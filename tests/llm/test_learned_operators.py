@@ -217,3 +217,23 @@ def test_copies_teach_a_language_once(spark, monkeypatch):
     rows = [(i, text, "en") for i, text in enumerate(sentences(40, 3, ENGLISH) + ["the same house"] * 60)]
     language_id.train(documents(spark, rows), per_language=400)
     assert len(seen) == len(set(seen)) == 41
+
+
+def test_reading_long_texts_takes_bounded_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from shoplake.llm import language_id
+
+    shapes = {"in_ahead": (24, 256), "u_ahead": (24, 8), "in_behind": (24, 256), "u_behind": (24, 8), "out": (10, 16), "bias": (10,)}
+    weights = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
+    texts = pa.array(["word " * 100_000])
+    tracemalloc.start()
+    try:
+        found = language_id._document_probabilities(texts, weights)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, 0.1) and peak < 40 << 20
